@@ -190,13 +190,14 @@ def sampled_similarity(norm: DataFrame, user: str = "user_id", item: str = "song
 
 
 def approx_pair_count(norm: DataFrame, user: str = "user_id", item: str = "song_id",
-                      rsd: float = 0.004) -> DataFrame:
-    """Estimated number of distinct co-rated pairs, within ``rsd`` relative standard error.
+                      lg_k: int = 16) -> DataFrame:
+    """Estimated number of distinct co-rated pairs.
 
     Pairs are generated as for the exact job but never shuffled: each task
-    folds its pair hashes into a HyperLogLog++ sketch and only the sketches
-    are merged.
+    folds its pair hashes into an HLL sketch with ``2^lg_k`` registers (about
+    ``1.04 / sqrt(2^lg_k)`` relative standard error, 0.4% at the default) and
+    only the sketches are merged.
     """
     pairs = co_rated_pairs(norm.select(user, item, F.lit(0.0).alias("_v")), user, item, "_v")
     key = F.xxhash64(F.col(f"{item}_a"), F.col(f"{item}_b"))
-    return pairs.agg(F.approx_count_distinct(key, rsd).cast("long").alias("est_pairs"))
+    return pairs.agg(F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_k)).cast("long").alias("est_pairs"))
