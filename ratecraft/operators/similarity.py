@@ -66,32 +66,48 @@ def items_per_user(ratings: DataFrame, user: str = "user_id", min_items: int = 1
             .where(F.col(name) >= min_items))
 
 
+def salted_user_join(left: DataFrame, right: DataFrame, counts: DataFrame, user: str = "user_id",
+                     item_left: str = "song_id_a", item_right: str = "song_id_b",
+                     block_items: int = DEFAULT_BLOCK_ITEMS) -> DataFrame:
+    """Joins two item tables on the user, splitting users with many items into blocks.
+
+    ``counts`` holds ``(user, _n)``, the item count that sizes a user's
+    blocks: ``s = ceil(_n / block_items)``.  Each side's row is placed in the
+    block ``hash(item) % s`` and copied once for every block of the other
+    side, so the join key ``(user, block_left, block_right)`` still meets
+    every left-right combination of a user exactly once while no task handles
+    more than about ``block_items^2`` combinations.  Users absent from
+    ``counts`` drop out.
+    """
+    blocks = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_items))).cast("int")
+    others = F.explode(F.sequence(F.lit(0), F.col("_s") - 1))
+
+    def place(df: DataFrame, item: str, own: str, other: str) -> DataFrame:
+        placed = df.join(counts, user).withColumn("_s", blocks)
+        own_block = F.pmod(F.xxhash64(F.col(item)), F.col("_s")).cast("int")
+        return placed.select("*", own_block.alias(own), others.alias(other)).drop("_n", "_s")
+
+    return place(left, item_left, "_ba", "_bb").join(place(right, item_right, "_bb", "_ba"),
+                                                      [user, "_ba", "_bb"]).drop("_ba", "_bb")
+
+
 def co_rated_pairs(norm: DataFrame, user: str = "user_id", item: str = "song_id",
                    value: str = "z", block_items: int = DEFAULT_BLOCK_ITEMS,
                    carry: tuple[str, ...] = ()) -> DataFrame:
     """Every pair of items ``a < b`` rated by the same user, with both values.
 
     Output: ``user, item_a, item_b, value_a, value_b`` (names suffixed
-    ``_a``/``_b``).  Only users with two or more items take part.  A user with
-    ``n > block_items`` items is split into ``s = ceil(n / block_items)`` hash
-    blocks; each row is copied once per block of the other side, and the join
-    key ``(user, block_a, block_b)`` meets every pair in exactly one task.
-    Columns named in ``carry`` (per-user values) are passed through from the
-    ``a`` side.
+    ``_a``/``_b``), plus the per-user ``carry`` columns taken from the ``a``
+    side.  Only users with two or more items take part; users with more than
+    ``block_items`` items are split as in :func:`salted_user_join`.
     """
     counts = items_per_user(norm, user, min_items=2, name="_n")
-    blocks = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_items))).cast("int")
-    salted = (norm.join(counts, user)
-                  .withColumn("_s", blocks)
-                  .withColumn("_blk", F.pmod(F.xxhash64(F.col(item)), F.col("_s")).cast("int")))
-    others = F.explode(F.sequence(F.lit(0), F.col("_s") - 1))
-    left = salted.select(F.col(user), F.col(item).alias(f"{item}_a"), F.col(value).alias(f"{value}_a"),
-                         *carry, F.col("_blk").alias("_ba"), others.alias("_bb"))
-    right = salted.select(F.col(user), F.col(item).alias(f"{item}_b"), F.col(value).alias(f"{value}_b"),
-                          F.col("_blk").alias("_bb"), others.alias("_ba"))
-    return (left.join(right, [user, "_ba", "_bb"])
-                .where(F.col(f"{item}_a") < F.col(f"{item}_b"))
-                .select(user, f"{item}_a", f"{item}_b", f"{value}_a", f"{value}_b", *carry))
+    a, b = f"{item}_a", f"{item}_b"
+    left = norm.select(F.col(user), F.col(item).alias(a), F.col(value).alias(f"{value}_a"), *carry)
+    right = norm.select(F.col(user), F.col(item).alias(b), F.col(value).alias(f"{value}_b"))
+    return (salted_user_join(left, right, counts, user, a, b, block_items)
+            .where(F.col(a) < F.col(b))
+            .select(user, a, b, f"{value}_a", f"{value}_b", *carry))
 
 
 def _clamp_unit(c: Column) -> Column:
