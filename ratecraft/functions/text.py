@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The 123-word English stop list of the original classifier, in its own order.
+# The 123-word English stop list of the classifiers, in its customary order.
 # Tokens in this list, or of at most two characters, are dropped.
 STOP_WORDS: tuple[str, ...] = tuple("""
 a able about across after all almost also am among an and any are as at be because been but by can

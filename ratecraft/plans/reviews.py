@@ -2,8 +2,9 @@
 
 Training documents are the rows with split ``train`` and test documents those
 with split ``test``; one line is one document.  The count-based classifier is
-trained on ``folded`` tokens and scores ``stop_then_lower`` tokens, as the
-original classifier did.
+trained on ``folded`` tokens and scores ``stop_then_lower`` tokens: training
+and scoring deliberately tokenise differently (scoring drops stop words
+before lower-casing, so a capitalised ``The`` survives as a term).
 """
 
 from __future__ import annotations
@@ -228,7 +229,7 @@ def nb_tfidf_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return _hashed_accuracy(spark, root, "raw", use_idf=True, places=4)
 
 
-# Reference SQL (DuckDB dialect) for the review jobs.  The token expressions
+# SQL statements (DuckDB dialect) of what the review jobs return.  The token expressions
 # below restate the four tokenizer profiles over a column named ``text``.
 
 _STOP_LIST_SQL = "[" + ", ".join(f"'{w}'" for w in STOP_WORDS) + "]"
@@ -370,3 +371,13 @@ ML_NB_TFIDF_VOCAB_ACCURACY_SQL = _vocab_nb_sql(RAW_TOKENS_SQL, True, 4) + """
 SELECT n_test, n_correct, round(n_correct / n_test, 4) AS accuracy FROM acc"""
 ML_NB_TF_VOCAB_ACCURACY_SQL = _vocab_nb_sql(CLEAN_TOKENS_SQL, False, 5) + """
 SELECT n_test, n_correct, round(n_correct / n_test, 5) AS accuracy FROM acc"""
+
+
+def nb_hashed_tf_token_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Hashed-TF NB where every clean token is one example hashed by its characters.
+
+    This is what feeding single words to a term hasher computes: the features
+    of an example are the letters of one word, and accuracy is counted per
+    token rather than per line.
+    """
+    return nb_hashed_tf_accuracy(spark, root, unit="token")
