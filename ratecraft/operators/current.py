@@ -45,9 +45,13 @@ def current_ratings(log: DataFrame, user: str = "user_id", item: str = "song_id"
     """One current usable rating per (user, item).
 
     Rows with a null or 0 rating are dropped first; among the rest the
-    greatest by (rated_at, null earliest; logged_at; rating) wins.
+    greatest by (rated_at, null earliest; logged_at; rating) wins.  Rows
+    without a user or item are dropped too; stating that filter here (rather
+    than leaving joins to infer it) gives every consumer of the result the
+    same plan, so Spark reuses one shuffle for all of them.
     """
-    cur = latest_per_key(explicit(log), user, item)
+    keyed = explicit(log).where(F.col(user).isNotNull() & F.col(item).isNotNull())
+    cur = latest_per_key(keyed, user, item)
     cols = [user, item, "rating", "rated_at"] + (["logged_at"] if keep_logged_at else [])
     return cur.select(*cols)
 

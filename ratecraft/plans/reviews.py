@@ -16,6 +16,7 @@ from ratecraft.functions.text import STOP_WORDS
 from ratecraft.operators import bayes as NB
 from ratecraft.operators import multinomial as MN
 from ratecraft.operators import text as TX
+from ratecraft.session import materialize
 from ratecraft.sources import corpus as C
 from ratecraft.sources.tables import read_table
 
@@ -106,8 +107,13 @@ def doc_term_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_count_nb(spark: SparkSession, root: str) -> NB.CountNBModel:
-    """The count-based classifier trained on the training lines."""
-    return NB.fit_count_nb(_split(spark, root, "train"), TRAIN_PROFILE)
+    """The count-based classifier trained on the training lines.
+
+    Both model tables are written once, since scoring reads them in several
+    branches (per-term counts, per-class constants, priors).
+    """
+    model = NB.fit_count_nb(_split(spark, root, "train"), TRAIN_PROFILE)
+    return NB.CountNBModel(materialize(model.term_counts), materialize(model.class_constants))
 
 
 def nb_class_priors(spark: SparkSession, root: str) -> DataFrame:
@@ -171,10 +177,11 @@ def review_tfidf(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _tfidf_model(spark: SparkSession, root: str) -> tuple[MN.VocabNBModel, DataFrame]:
-    idf = term_idf_weights(spark, root)
-    weights = MN.tfidf(_reviews(spark, root), idf, "raw").select("doc_id", "term", F.col("tfidf").alias("weight"))
+    idf = materialize(term_idf_weights(spark, root))
+    weights = materialize(MN.tfidf(_reviews(spark, root), idf, "raw")
+                          .select("doc_id", "term", F.col("tfidf").alias("weight")))
     model = MN.fit_vocab_nb(_split(spark, root, "train"), weights, idf.select("term"))
-    return model, weights
+    return MN.VocabNBModel(materialize(model.theta)), weights
 
 
 def ml_nb_tfidf_vocab_model(spark: SparkSession, root: str) -> DataFrame:
@@ -196,9 +203,9 @@ def ml_nb_tfidf_vocab_accuracy(spark: SparkSession, root: str) -> DataFrame:
 def ml_nb_tf_vocab_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """Test accuracy of term-count NB over clean tokens, to 5 decimals."""
     train = _split(spark, root, "train")
-    vocab = TX.term_frequencies(train, "clean").select("term").distinct()
-    weights = MN.count_weights(_reviews(spark, root), vocab, "clean")
-    model = MN.fit_vocab_nb(train, weights, vocab)
+    vocab = materialize(TX.term_frequencies(train, "clean").select("term").distinct())
+    weights = materialize(MN.count_weights(_reviews(spark, root), vocab, "clean"))
+    model = MN.VocabNBModel(materialize(MN.fit_vocab_nb(train, weights, vocab).theta))
     return NB.accuracy(MN.predict_vocab_nb(model, _split(spark, root, "test"), weights), places=5)
 
 

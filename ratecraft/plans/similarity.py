@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.operators import similarity as S
 from ratecraft.operators.current import best_rating_per_key, current_ratings
+from ratecraft.session import materialize
 from ratecraft.sources.tables import read_table
 
 
@@ -19,6 +20,11 @@ def current_song_ratings(spark: SparkSession, root: str) -> DataFrame:
     return current_ratings(read_table(spark, root, "song_ratings"))
 
 
+def _current_once(spark: SparkSession, root: str) -> DataFrame:
+    """Current ratings written once, for jobs that read them in several branches."""
+    return materialize(current_song_ratings(spark, root).select("user_id", "song_id", "rating"))
+
+
 # Current ratings as SQL; the other song statements build on it.
 CURRENT_SONG_RATINGS_SQL = """
 SELECT user_id, song_id, rating, rated_at FROM (
@@ -66,7 +72,7 @@ FROM cur c JOIN m USING (song_id) GROUP BY m.song_id, m.n_raters, m.mean_rating
 
 def normalized_song_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Current ratings centred and scaled to unit length per song."""
-    return S.normalize(current_song_ratings(spark, root))
+    return S.normalize(_current_once(spark, root))
 
 
 NORMALIZED_SONG_RATINGS_SQL = _NORMALIZED_SQL
@@ -110,7 +116,7 @@ def pair_rating_lists(spark: SparkSession, root: str) -> DataFrame:
 def song_item_similarity(spark: SparkSession, root: str,
                          block_items: int = S.DEFAULT_BLOCK_ITEMS) -> DataFrame:
     """Mean-centred cosine similarity of every co-rated song pair."""
-    sim = S.item_similarity(current_song_ratings(spark, root), block_items=block_items)
+    sim = S.item_similarity(_current_once(spark, root), block_items=block_items)
     return _pairs_named(sim)
 
 
@@ -152,7 +158,7 @@ FROM p GROUP BY song_a, song_b
 
 def top_similar_songs(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """For each song its ``k`` most similar songs, ranked 1 to k."""
-    sim = S.item_similarity(current_song_ratings(spark, root))
+    sim = S.item_similarity(_current_once(spark, root))
     return S.top_partners(sim, "song_id", k)
 
 
@@ -168,7 +174,7 @@ SELECT song_id, rank::INTEGER AS rank, other_song_id, similarity, n_users FROM r
 def book_item_similarity(spark: SparkSession, root: str,
                          block_items: int = S.DEFAULT_BLOCK_ITEMS) -> DataFrame:
     """Mean-centred cosine similarity of books rated explicitly by common readers."""
-    best = best_rating_per_key(read_table(spark, root, "book_ratings"), "user_id", "isbn")
+    best = materialize(best_rating_per_key(read_table(spark, root, "book_ratings"), "user_id", "isbn"))
     sim = S.item_similarity(best, "user_id", "isbn", "rating", block_items)
     return sim
 

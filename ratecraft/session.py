@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -14,6 +14,7 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -42,3 +43,21 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return f"{root.rstrip('/')}/ratecraft/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Writes ``df`` once to the shared checkpoint folder and returns a DataFrame reading it back.
+
+    Used where one intermediate feeds several branches of a plan (for example
+    the current ratings feeding item moments, per-user counts and both sides
+    of the pair self-join): without it each branch would rescan and re-reduce
+    the input.  A reliable checkpoint also cuts the lineage, so a lost
+    executor costs a re-read of the written files rather than a recompute.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        root = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        sc.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
