@@ -35,10 +35,8 @@ def distinct_by_group(facts: DataFrame, fine_key: str, counted: str, mapping: Da
 def heavy_hitters(facts: DataFrame, key: str, share: float, name: str = "est_n") -> DataFrame:
     """Keys holding at least ``share`` of all rows, with their row counts."""
     per_key = facts.groupBy(key).agg(F.count(F.lit(1)).alias(name))
-    total = per_key.agg(F.sum(name).alias("_total")).withColumn("_one", F.lit(1))
-    return (per_key.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
-                   .where(F.col(name) >= F.lit(share) * F.col("_total"))
-                   .select(key, name))
+    total = per_key.agg(F.sum(name)).scalar()
+    return per_key.where(F.col(name) >= F.lit(share) * total).select(key, name)
 
 
 def quantiles_from_counts(value_counts: DataFrame, group: str, value: str, qs: dict[str, float]) -> DataFrame:

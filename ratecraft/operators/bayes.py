@@ -32,10 +32,6 @@ from ratecraft.operators.text import class_term_counts, term_frequencies
 CLASSES = (0, 1)
 
 
-def _one_row_key(df: DataFrame) -> DataFrame:
-    return df.withColumn("_one", F.lit(1))
-
-
 def _labels() -> Column:
     return F.explode(F.array(*[F.lit(c) for c in CLASSES]))
 
@@ -64,13 +60,13 @@ class CountNBModel:
                 for c in CLASSES]
         return self.term_counts.groupBy("term").agg(*aggs)
 
-    def wide_constants(self) -> DataFrame:
-        """One row with ``denominator_c`` and ``log_prior_c`` for every class ``c``."""
-        aggs = []
-        for c in CLASSES:
-            aggs.append(F.max(F.when(F.col("label") == c, F.col("denominator"))).alias(f"denominator_{c}"))
-            aggs.append(F.max(F.when(F.col("label") == c, F.log(F.col("prior")))).alias(f"log_prior_{c}"))
-        return self.class_constants.agg(*aggs)
+    def constant(self, label: int, name: str) -> Column:
+        """Class constant ``name`` of class ``label`` as a scalar subquery (computed once per query)."""
+        return self.class_constants.where(F.col("label") == label).agg(F.max(name)).scalar()
+
+    def log_prior(self, label: int) -> Column:
+        """``ln prior(label)`` as a scalar subquery."""
+        return F.log(self.constant(label, "prior"))
 
 
 def fit_count_nb(train: DataFrame, profile: str = "folded", label: str = "label",
@@ -79,17 +75,13 @@ def fit_count_nb(train: DataFrame, profile: str = "folded", label: str = "label"
     counts = class_term_counts(train, profile, label, text).withColumnRenamed(label, "label")
     docs = train.groupBy(F.col(label).alias("label")).agg(F.count(F.lit(1)).alias("n_docs"))
     tokens = counts.groupBy("label").agg(F.sum("n").alias("n_tokens"))
-    vocab = counts.select("term").distinct().agg(F.count(F.lit(1)).alias("n_terms"))
-    total = docs.agg(F.sum("n_docs").alias("_all_docs"))
-    consts = (_one_row_key(docs.join(tokens, "label", "left"))
-              .join(F.broadcast(_one_row_key(vocab)), "_one")
-              .join(F.broadcast(_one_row_key(total)), "_one")
-              .select("label", "n_docs",
-                      (F.col("n_docs") / F.col("_all_docs")).alias("prior"),
-                      F.coalesce(F.col("n_tokens"), F.lit(0)).cast("long").alias("n_tokens"),
-                      F.col("n_terms").cast("long").alias("n_terms"),
-                      (F.coalesce(F.col("n_tokens"), F.lit(0)) + F.col("n_terms") + F.lit(1))
-                      .cast("long").alias("denominator")))
+    vocab = counts.select("term").distinct().agg(F.count(F.lit(1))).scalar()
+    total = docs.agg(F.sum("n_docs")).scalar()
+    n_tokens = F.coalesce(F.col("n_tokens"), F.lit(0)).cast("long")
+    consts = (docs.join(tokens, "label", "left")
+              .select("label", "n_docs", (F.col("n_docs") / total).alias("prior"),
+                      n_tokens.alias("n_tokens"), vocab.cast("long").alias("n_terms"),
+                      (n_tokens + vocab + F.lit(1)).cast("long").alias("denominator")))
     return CountNBModel(counts, consts)
 
 
@@ -118,13 +110,10 @@ def term_log_likelihood(model: CountNBModel, doc_terms: DataFrame) -> DataFrame:
 
 def _class_sums(model: CountNBModel, doc_terms: DataFrame) -> DataFrame:
     """``(doc_id, like_0, like_1)`` for documents with at least one term."""
-    consts = F.broadcast(_one_row_key(model.wide_constants()))
-    joined = (_one_row_key(doc_terms.join(model.wide_terms(), "term", "left"))
-              .join(consts, "_one"))
-    aggs = [F.sum(F.col("tf") * F.log((F.coalesce(F.col(f"n_{c}"), F.lit(0)) + F.lit(1))
-                                      / F.col(f"denominator_{c}"))).alias(f"like_{c}")
-            for c in CLASSES]
-    return joined.groupBy("doc_id").agg(*aggs)
+    terms = [(F.col("tf") * F.log((F.coalesce(F.col(f"n_{c}"), F.lit(0)) + F.lit(1))
+                                  / model.constant(c, "denominator"))).alias(f"_t{c}") for c in CLASSES]
+    joined = doc_terms.join(model.wide_terms(), "term", "left").select("doc_id", *terms)
+    return joined.groupBy("doc_id").agg(*[F.sum(f"_t{c}").alias(f"like_{c}") for c in CLASSES])
 
 
 def _pick(a: Column, b: Column) -> Column:
@@ -145,10 +134,8 @@ def predict(model: CountNBModel, docs: DataFrame, doc_terms: DataFrame, use_prio
     if not use_prior:
         return base.select("doc_id", likes[0].alias("like_0"), likes[1].alias("like_1"),
                            _pick(likes[0], likes[1]).alias("prediction"))
-    consts = F.broadcast(_one_row_key(model.wide_constants()))
-    scored = _one_row_key(base).join(consts, "_one")
-    scores = [likes[c] + F.col(f"log_prior_{c}") for c in CLASSES]
-    return scored.select("doc_id", "label", scores[0].alias("score_0"), scores[1].alias("score_1"),
+    scores = [likes[c] + model.log_prior(c) for c in CLASSES]
+    return base.select("doc_id", "label", scores[0].alias("score_0"), scores[1].alias("score_1"),
                          _pick(scores[0], scores[1]).alias("prediction"))
 
 

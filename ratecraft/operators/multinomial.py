@@ -35,17 +35,12 @@ from ratecraft.operators.text import term_frequencies
 HASH_BUCKETS = 1 << 20
 
 
-def _one(df: DataFrame) -> DataFrame:
-    return df.withColumn("_one", F.lit(1))
-
-
 def idf_weights(train: DataFrame, profile: str = "raw") -> DataFrame:
     """``(term, df, idf)`` over training documents; a term counts once per document."""
     tf = term_frequencies(train, profile)
     df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    m = train.agg(F.count(F.lit(1)).alias("_m"))
-    return (_one(df).join(F.broadcast(_one(m)), "_one")
-            .select("term", "df", F.log((F.col("_m") + F.lit(1)) / (F.col("df") + F.lit(1))).alias("idf")))
+    m = train.agg(F.count(F.lit(1))).scalar()
+    return df.select("term", "df", F.log((m + F.lit(1)) / (F.col("df") + F.lit(1))).alias("idf"))
 
 
 def tfidf(docs: DataFrame, idf: DataFrame, profile: str = "raw") -> DataFrame:
@@ -80,10 +75,9 @@ class VocabNBModel:
         return self.theta.groupBy("term").agg(
             *[F.max(F.when(F.col("label") == c, F.col("theta"))).alias(f"theta_{c}") for c in CLASSES])
 
-    def log_priors(self) -> DataFrame:
-        """One row with ``logprior_c`` for every class."""
-        return self.theta.agg(
-            *[F.max(F.when(F.col("label") == c, F.col("logprior"))).alias(f"logprior_{c}") for c in CLASSES])
+    def log_prior(self, label: int) -> Column:
+        """``logprior`` of class ``label`` as a scalar subquery (computed once per query)."""
+        return self.theta.where(F.col("label") == label).agg(F.max("logprior")).scalar()
 
 
 def fit_vocab_nb(train_docs: DataFrame, weights: DataFrame, vocabulary: DataFrame) -> VocabNBModel:
@@ -95,14 +89,13 @@ def fit_vocab_nb(train_docs: DataFrame, weights: DataFrame, vocabulary: DataFram
     labelled = weights.join(train_docs.select("doc_id", "label"), "doc_id")
     s_ct = labelled.groupBy("label", "term").agg(F.sum("weight").alias("s_ct"))
     s_c = s_ct.groupBy("label").agg(F.sum("s_ct").alias("s_c"))
-    d = vocabulary.agg(F.count(F.lit(1)).alias("_d"))
+    d = vocabulary.agg(F.count(F.lit(1))).scalar()
     m_c = train_docs.groupBy("label").agg(F.count(F.lit(1)).alias("m_c"))
-    m = train_docs.agg(F.count(F.lit(1)).alias("_m"))
+    m = train_docs.agg(F.count(F.lit(1))).scalar()
     classes = F.array(*[F.lit(c) for c in CLASSES])
-    consts = (_one(m_c.join(s_c, "label", "left"))
-              .join(F.broadcast(_one(d)), "_one").join(F.broadcast(_one(m)), "_one")
-              .select("label", F.coalesce(F.col("s_c"), F.lit(0.0)).alias("s_c"), "_d",
-                      F.log((F.col("m_c") + F.lit(1)) / (F.col("_m") + F.lit(len(CLASSES)))).alias("logprior")))
+    consts = (m_c.join(s_c, "label", "left")
+              .select("label", F.coalesce(F.col("s_c"), F.lit(0.0)).alias("s_c"), d.alias("_d"),
+                      F.log((F.col("m_c") + F.lit(1)) / (m + F.lit(len(CLASSES)))).alias("logprior")))
     grid = vocabulary.select("term", F.explode(classes).alias("label"))
     theta = (grid.join(s_ct, ["label", "term"], "left")
                  .join(F.broadcast(consts), "label")
@@ -122,9 +115,8 @@ def predict_vocab_nb(model: VocabNBModel, docs: DataFrame, weights: DataFrame) -
     sums = (weights.join(model.wide(), "term")
                    .groupBy("doc_id")
                    .agg(*[F.sum(F.col("weight") * F.col(f"theta_{c}")).alias(f"_s{c}") for c in CLASSES]))
-    base = _one(docs.select("doc_id", "label").join(sums, "doc_id", "left")) \
-        .join(F.broadcast(_one(model.log_priors())), "_one")
-    s = [F.coalesce(F.col(f"_s{c}"), F.lit(0.0)) + F.col(f"logprior_{c}") for c in CLASSES]
+    base = docs.select("doc_id", "label").join(sums, "doc_id", "left")
+    s = [F.coalesce(F.col(f"_s{c}"), F.lit(0.0)) + model.log_prior(c) for c in CLASSES]
     return base.select("doc_id", "label", s[0].alias("score_0"), s[1].alias("score_1"),
                        _pick_zero_on_tie(s[0], s[1]).alias("prediction"))
 

@@ -51,7 +51,7 @@ def read_text_corpus(spark: SparkSession, root: str) -> DataFrame:
     1-based position; ``doc_id`` is a stable 64-bit hash of (path, line_no).
     Empty files produce no rows.
     """
-    files = (spark.read.option("wholetext", "true").text(f"{root.rstrip('/')}/*/*/*.txt")
+    files = (spark.read.text(f"{root.rstrip('/')}/*/*/*.txt", wholetext=True)
                   .select(F.col("_metadata.file_path").alias("path"), F.col("value")))
     lines = files.select("path", F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n", -1))
                          .alias("_i", "text"))
