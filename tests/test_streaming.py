@@ -98,3 +98,18 @@ def test_review_scoring(spark, tables, tmp_dir):
                           max_files_per_trigger=1)
     assert rows(got.select("doc_id", "label", "score_0", "score_1", "prediction")) == \
         rows(RV.nb_count_test_predictions(spark, tables))
+
+
+def test_incremental_similarity_compaction(spark, tables, tmp_dir):
+    from ratecraft.streaming.similarity import IncrementalSimilarity
+    folder = os.path.join(tmp_dir, "log")
+    full = read_table(spark, tables, "song_ratings")
+    land_in_order(spark, full, "logged_at", folder, tmp_dir, 0, 2)
+    incremental_similarity(spark, folder, f"{tmp_dir}/s", f"{tmp_dir}/sc", max_files_per_trigger=1)
+    job = IncrementalSimilarity(spark, f"{tmp_dir}/s")
+    before = rows(job.similarity(), 9)
+    job.compact(upto=1)
+    assert rows(job.similarity(), 9) == before
+    land_in_order(spark, full, "logged_at", folder, tmp_dir, 2, PARTS)
+    got = incremental_similarity(spark, folder, f"{tmp_dir}/s", f"{tmp_dir}/sc", max_files_per_trigger=1)
+    assert rows(got, 9) == rows(SIM.song_item_similarity(spark, tables), 9)
