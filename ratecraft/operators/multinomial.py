@@ -35,18 +35,38 @@ from ratecraft.operators.text import term_frequencies
 HASH_BUCKETS = 1 << 20
 
 
-def idf_weights(train: DataFrame, profile: str = "raw") -> DataFrame:
-    """``(term, df, idf)`` over training documents; a term counts once per document."""
-    tf = term_frequencies(train, profile)
-    df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    m = train.agg(F.count(F.lit(1))).scalar()
-    return df.select("term", "df", F.log((m + F.lit(1)) / (F.col("df") + F.lit(1))).alias("idf"))
-
-
-def tfidf(docs: DataFrame, idf: DataFrame, profile: str = "raw") -> DataFrame:
-    """``(doc_id, term, tf, tfidf)`` for document terms in the idf vocabulary, unnormalised."""
-    return (term_frequencies(docs, profile).join(idf.select("term", "idf"), "term")
-            .select("doc_id", "term", "tf", (F.col("tf") * F.col("idf")).alias("tfidf")))
+def idf_weights(train: DataFrame, profile: str = "raw", group: tuple[str, ...] = ()) -> DataFrame:
+    """``(*group, term, df, idf)`` over training documents; a term counts once per document.
+
+    With ``group`` columns (for example split and label) each group gets its
+    own document count ``m`` and its own idf, computed in the same job.
+    """
+    if group:
+        tf = (train.select("doc_id", *group, F.explode(tokens(F.col("text"), profile)).alias("term"))
+                   .groupBy("doc_id", *group, "term").agg(F.count(F.lit(1)).alias("tf")))
+    else:
+        tf = term_frequencies(train, profile)
+    df = tf.groupBy(*group, "term").agg(F.count(F.lit(1)).alias("df"))
+    if not group:
+        m = train.agg(F.count(F.lit(1))).scalar()
+        return df.select("term", "df", F.log((m + F.lit(1)) / (F.col("df") + F.lit(1))).alias("idf"))
+    m = train.groupBy(*group).agg(F.count(F.lit(1)).alias("_m"))
+    return (df.join(m, list(group))
+              .select(*group, "term", "df", F.log((F.col("_m") + F.lit(1)) / (F.col("df") + F.lit(1))).alias("idf")))
+
+
+def tfidf(docs: DataFrame, idf: DataFrame, profile: str = "raw", group: tuple[str, ...] = ()) -> DataFrame:
+    """``(doc_id, *group, term, tf, tfidf)`` for document terms in the idf vocabulary, unnormalised.
+
+    With ``group`` columns the idf of the document's own group is used.
+    """
+    if group:
+        tf = (docs.select("doc_id", *group, F.explode(tokens(F.col("text"), profile)).alias("term"))
+                  .groupBy("doc_id", *group, "term").agg(F.count(F.lit(1)).alias("tf")))
+    else:
+        tf = term_frequencies(docs, profile)
+    return (tf.join(idf.select(*group, "term", "idf"), [*group, "term"])
+            .select("doc_id", *group, "term", "tf", (F.col("tf") * F.col("idf")).alias("tfidf")))
 
 
 def count_weights(docs: DataFrame, vocabulary: DataFrame, profile: str) -> DataFrame:

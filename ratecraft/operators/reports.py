@@ -106,3 +106,8 @@ def orphans(facts: DataFrame, checks: Sequence[tuple[DataFrame, str, str]]) -> D
         out = out.withColumn(flag, F.col(f"_has_{flag}").isNull()).drop(f"_has_{flag}")
         any_missing = any_missing | F.col(flag)
     return out.where(any_missing)
+
+
+def rebalance_count(df: DataFrame, partitions: int = 8) -> DataFrame:
+    """Spreads ``df`` evenly over ``partitions`` partitions and counts its rows (one row, ``n_rows``)."""
+    return df.repartition(partitions).agg(F.count(F.lit(1)).alias("n_rows"))

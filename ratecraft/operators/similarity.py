@@ -177,6 +177,11 @@ def sorted_list(df: DataFrame, key: str, fields: list[str], name: str) -> DataFr
     return df.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name))
 
 
+def explode_lists(lists: DataFrame, key: str, list_col: str) -> DataFrame:
+    """Flattens ``(key, ARRAY<STRUCT>)`` rows back into one row per element."""
+    return lists.select(key, F.inline(list_col))
+
+
 def sampled_similarity(norm: DataFrame, user: str = "user_id", item: str = "song_id",
                        value: str = "z", pair_budget: int = 1024, seed: int = 17) -> DataFrame:
     """Unbiased estimate of :func:`item_similarity` from sampled co-rating pairs.

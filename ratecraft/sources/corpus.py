@@ -44,15 +44,27 @@ def labelled_corpus(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return corpus, rejected
 
 
-def read_text_corpus(spark: SparkSession, root: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """One row (``value``) per line of the text files at ``path`` (a file, folder or glob)."""
+    return spark.read.text(path)
+
+
+def read_text_corpus(spark: SparkSession, root: str, unit: str = "line") -> DataFrame:
     """Reads ``root/*/{pos,neg}/*.txt`` (any Hadoop URI) as ``doc_id, path, line_no, text``.
 
-    Each file is read whole and split into lines, so every line keeps its
-    1-based position; ``doc_id`` is a stable 64-bit hash of (path, line_no).
-    Empty files produce no rows.
+    With ``unit='line'`` (the default) every line is a document: each file
+    is read whole and split into lines, so a line keeps its 1-based position,
+    and ``doc_id`` is a stable 64-bit hash of (path, line_no).  With
+    ``unit='file'`` a whole file is one document (``line_no`` 0).  Empty
+    files produce no rows.
     """
     files = (spark.read.text(f"{root.rstrip('/')}/*/*/*.txt", wholetext=True)
                   .select(F.col("_metadata.file_path").alias("path"), F.col("value")))
+    if unit == "file":
+        return files.select(F.xxhash64("path", F.lit(0)).alias("doc_id"), "path",
+                            F.lit(0).alias("line_no"), F.col("value").alias("text"))
+    if unit != "line":
+        raise ValueError("unit must be 'line' or 'file'")
     lines = files.select("path", F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n", -1))
                          .alias("_i", "text"))
     return lines.select(F.xxhash64("path", "_i").alias("doc_id"), "path",
