@@ -70,8 +70,13 @@ class CountNBModel:
 
 
 def fit_count_nb(train: DataFrame, profile: str = "folded", label: str = "label",
-                 text: str = "text") -> CountNBModel:
-    """Trains the model on labelled documents (one row per document)."""
+                 text: str = "text", priors: DataFrame | None = None) -> CountNBModel:
+    """Trains the model on labelled documents (one row per document).
+
+    Priors default to each class's share of the training documents; a
+    ``priors`` table ``(label, prior)`` (for example built by
+    :func:`class_priors` from another document set) replaces them.
+    """
     counts = class_term_counts(train, profile, label, text).withColumnRenamed(label, "label")
     docs = train.groupBy(F.col(label).alias("label")).agg(F.count(F.lit(1)).alias("n_docs"))
     tokens = counts.groupBy("label").agg(F.sum("n").alias("n_tokens"))
@@ -82,9 +87,18 @@ def fit_count_nb(train: DataFrame, profile: str = "folded", label: str = "label"
               .select("label", "n_docs", (F.col("n_docs") / total).alias("prior"),
                       n_tokens.alias("n_tokens"), vocab.cast("long").alias("n_terms"),
                       (n_tokens + vocab + F.lit(1)).cast("long").alias("denominator")))
+    if priors is not None:
+        consts = (consts.drop("prior").join(priors.select("label", "prior"), "label")
+                  .select("label", "n_docs", "prior", "n_tokens", "n_terms", "denominator"))
     return CountNBModel(counts, consts)
 
 
+def class_priors(docs: DataFrame, label: str = "label") -> DataFrame:
+    """``(label, prior)``: each class's share of ``docs``, unsmoothed."""
+    n = docs.groupBy(F.col(label).alias("label")).agg(F.count(F.lit(1)).alias("_n"))
+    return n.select("label", (F.col("_n") / n.agg(F.sum("_n")).scalar()).alias("prior"))
+
+
 def zero_filled_terms(model: CountNBModel, doc_terms: DataFrame) -> DataFrame:
     """``(doc_id, label, term, tf, n)`` for every document term and class, ``n = 0`` when unseen."""
     grid = doc_terms.select("doc_id", "term", "tf", _labels().alias("label"))
@@ -93,6 +107,12 @@ def zero_filled_terms(model: CountNBModel, doc_terms: DataFrame) -> DataFrame:
                         F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))
 
 
+def seen_terms(model: CountNBModel, doc_terms: DataFrame) -> DataFrame:
+    """``(doc_id, label, term, tf, n)`` for document terms seen in that class's training documents."""
+    grid = doc_terms.select("doc_id", "term", "tf", _labels().alias("label"))
+    return grid.join(model.term_counts, ["label", "term"]).select("doc_id", "label", "term", "tf", "n")
+
+
 def unseen_terms(model: CountNBModel, doc_terms: DataFrame) -> DataFrame:
     """``(doc_id, label, term, tf)`` for document terms never seen in that class."""
     grid = doc_terms.select("doc_id", "term", "tf", _labels().alias("label"))

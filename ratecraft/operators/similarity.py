@@ -115,20 +115,28 @@ def _clamp_unit(c: Column) -> Column:
 
 
 def pair_similarity(pairs: DataFrame, item: str = "song_id", value: str = "z",
-                    weight: Column | None = None) -> DataFrame:
-    """Sums pair contributions: ``n_users`` and ``similarity = sum(value_a * value_b)``."""
+                    min_users: int = 1) -> DataFrame:
+    """Sums pair contributions: ``n_users`` and ``similarity = sum(value_a * value_b)``.
+
+    Pairs with fewer than ``min_users`` common users are left out.
+    """
     a, b = f"{item}_a", f"{item}_b"
     prod = F.col(f"{value}_a") * F.col(f"{value}_b")
-    return (pairs.groupBy(a, b)
-            .agg(F.count(F.lit(1)).alias("n_users"), F.sum(prod).alias("_sim"))
-            .select(a, b, "n_users", (_clamp_unit(F.col("_sim")) + F.lit(0.0)).alias("similarity")))
+    out = (pairs.groupBy(a, b)
+           .agg(F.count(F.lit(1)).alias("n_users"), F.sum(prod).alias("_sim"))
+           .select(a, b, "n_users", (_clamp_unit(F.col("_sim")) + F.lit(0.0)).alias("similarity")))
+    return out.where(F.col("n_users") >= min_users) if min_users > 1 else out
 
 
 def item_similarity(ratings: DataFrame, user: str = "user_id", item: str = "song_id",
-                    value: str = "rating", block_items: int = DEFAULT_BLOCK_ITEMS) -> DataFrame:
-    """``(item_a, item_b, n_users, similarity)`` for every co-rated pair ``a < b``."""
+                    value: str = "rating", block_items: int = DEFAULT_BLOCK_ITEMS,
+                    min_users: int = 1) -> DataFrame:
+    """``(item_a, item_b, n_users, similarity)`` for every co-rated pair ``a < b``.
+
+    ``min_users`` keeps only pairs with at least that many common users.
+    """
     norm = normalize(ratings, user, item, value)
-    return pair_similarity(co_rated_pairs(norm, user, item, "z", block_items), item, "z")
+    return pair_similarity(co_rated_pairs(norm, user, item, "z", block_items), item, "z", min_users)
 
 
 def first_pair_per_user(norm: DataFrame, user: str = "user_id", item: str = "song_id",

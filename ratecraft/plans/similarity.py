@@ -127,6 +127,19 @@ FROM p GROUP BY song_a, song_b
 """
 
 
+def song_similarity_min_co_raters(spark: SparkSession, root: str, min_users: int = 2) -> DataFrame:
+    """Song similarity over pairs with at least ``min_users`` common listeners.
+
+    A pair seen through one listener only carries little evidence; dropping
+    such pairs shrinks the table that recommendation look-ups read.
+    """
+    sim = S.item_similarity(_current_once(spark, root), min_users=min_users)
+    return _pairs_named(sim)
+
+
+SONG_SIMILARITY_MIN_CO_RATERS_SQL = f"SELECT * FROM ({SONG_ITEM_SIMILARITY_SQL}) WHERE n_users >= 2"
+
+
 def similarity_pair_count(spark: SparkSession, root: str) -> DataFrame:
     """Number of song pairs that receive a similarity score."""
     return song_item_similarity(spark, root).agg(F.count(F.lit(1)).alias("n_pairs"))

@@ -120,3 +120,15 @@ def test_count_model_round_trip(spark, root, tmp_dir):
     model.save(f"{tmp_dir}/m")
     loaded = NB.CountNBModel.load(spark, f"{tmp_dir}/m")
     assert sorted(map(tuple, loaded.term_counts.collect())) == sorted(map(tuple, model.term_counts.collect()))
+
+
+def test_seen_terms_and_priors_override(spark, root):
+    docs = spark.read.parquet(f"{root}/reviews.parquet")
+    train, test = docs.where("split = 'train'"), docs.where("split = 'test'")
+    model = NB.fit_count_nb(train)
+    dt = NB.doc_terms_of(test)
+    assert NB.seen_terms(model, dt).count() + NB.unseen_terms(model, dt).count() == 2 * dt.count()
+    # Priors taken from the test lines instead: document 6 then ties and goes to class 1.
+    test_priors = NB.fit_count_nb(train, priors=NB.class_priors(test))
+    p6 = NB.predict(test_priors, test.where("doc_id = 6"), NB.doc_terms_of(test.where("doc_id = 6"))).first()
+    assert round(p6["score_0"], 6) == round(p6["score_1"], 6) == -0.693147 and p6["prediction"] == 1
