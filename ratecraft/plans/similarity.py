@@ -83,11 +83,23 @@ def song_rating_lists(spark: SparkSession, root: str) -> DataFrame:
     return S.sorted_list(current_song_ratings(spark, root), "song_id", ["user_id", "rating"], "raters")
 
 
+SONG_RATING_LISTS_SQL = f"""
+SELECT song_id, list({{'user_id': user_id, 'rating': rating}} ORDER BY user_id) AS raters
+FROM ({CURRENT_SONG_RATINGS_SQL}) GROUP BY song_id
+"""
+
+
 def user_rating_lists(spark: SparkSession, root: str) -> DataFrame:
     """Each listener's (song_id, z) list, sorted by song_id."""
     return S.sorted_list(normalized_song_ratings(spark, root), "user_id", ["song_id", "z"], "songs")
 
 
+USER_RATING_LISTS_SQL = f"""
+SELECT user_id, list({{'song_id': song_id, 'z': z}} ORDER BY song_id) AS songs
+FROM ({_NORMALIZED_SQL}) GROUP BY user_id
+"""
+
+
 def _pairs_named(pairs: DataFrame) -> DataFrame:
     return pairs.withColumnRenamed("song_id_a", "song_a").withColumnRenamed("song_id_b", "song_b")
 
@@ -113,6 +125,12 @@ def pair_rating_lists(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.sort_array(F.collect_list(F.struct("user_id", "z_a", "z_b"))).alias("ratings")))
 
 
+PAIR_RATING_LISTS_SQL = f"""
+SELECT song_a, song_b, list({{'user_id': user_id, 'z_a': z_a, 'z_b': z_b}} ORDER BY user_id) AS ratings
+FROM ({CO_RATED_SONG_PAIRS_SQL}) GROUP BY song_a, song_b
+"""
+
+
 def song_item_similarity(spark: SparkSession, root: str,
                          block_items: int = S.DEFAULT_BLOCK_ITEMS) -> DataFrame:
     """Mean-centred cosine similarity of every co-rated song pair."""

@@ -13,6 +13,8 @@ def norm(v, places: int = 7):
         return round(v, places) + 0.0
     if isinstance(v, (list, tuple)):
         return tuple(norm(x, places) for x in v)
+    if isinstance(v, dict):
+        return tuple(norm(x, places) for x in v.values())
     if hasattr(v, "asDict"):
         return tuple(norm(x, places) for x in v)
     return v
