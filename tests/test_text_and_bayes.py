@@ -132,3 +132,21 @@ def test_seen_terms_and_priors_override(spark, root):
     test_priors = NB.fit_count_nb(train, priors=NB.class_priors(test))
     p6 = NB.predict(test_priors, test.where("doc_id = 6"), NB.doc_terms_of(test.where("doc_id = 6"))).first()
     assert round(p6["score_0"], 6) == round(p6["score_1"], 6) == -0.693147 and p6["prediction"] == 1
+
+
+def test_all_classifiers_separate_a_separable_corpus(spark, tmp_dir):
+    # Made-up reviews: positive lines use one vocabulary, negative lines another.
+    pos = ["bright joyful splendid", "splendid warm bright", "joyful warm lovely", "lovely splendid warm"]
+    neg = ["gloomy dreary awful", "awful bleak gloomy", "dreary bleak dismal", "dismal awful gloomy"]
+    data, i = [], 0
+    for split, reps in (("train", 5), ("test", 2)):
+        for _ in range(reps):
+            for label, lines in ((1, pos), (0, neg)):
+                for text in lines:
+                    i += 1
+                    data.append((i, f"{split}/{'pos' if label else 'neg'}/{i}_5.txt", 1, split, label, text))
+    root = FX.write_tables(spark, f"{tmp_dir}/sep", {"reviews": data})
+    for job in (RV.nb_count_accuracy, RV.ml_nb_tfidf_vocab_accuracy, RV.ml_nb_tf_vocab_accuracy,
+                RV.nb_hashed_tf_accuracy, RV.nb_tfidf_accuracy):
+        r = job(spark, root).first()
+        assert (r["n_test"], r["n_correct"], r["accuracy"]) == (16, 16, 1.0), job.__name__
