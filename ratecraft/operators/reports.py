@@ -92,10 +92,10 @@ def mean_half_up(sums: DataFrame, key: str, places: int = 3, name: str = "avg_ra
 
 
 def orphans(facts: DataFrame, checks: Sequence[tuple[DataFrame, str, str]]) -> DataFrame:
-    """Fact rows whose key matches no row of one or more reference tables.
+    """Fact rows whose key matches no row of one or more dimension tables.
 
-    ``checks`` holds ``(reference_table, key, flag_name)``; each flag is true
-    where the fact row's key is absent from that table.  Reference keys are
+    ``checks`` holds ``(dimension_table, key, flag_name)``; each flag is true
+    where the fact row's key is absent from that table.  Dimension keys are
     de-duplicated before the left join so they never multiply fact rows.
     """
     out = facts
