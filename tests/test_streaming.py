@@ -59,13 +59,25 @@ def test_current_ratings_and_restart(spark, tables, tmp_dir):
     folder = os.path.join(tmp_dir, "log")
     full = read_table(spark, tables, "song_ratings")
     land_in_order(spark, full, "logged_at", folder, tmp_dir, 0, 2)
-    SR.current_ratings(spark, folder, f"{tmp_dir}/c", f"{tmp_dir}/cc", max_files_per_trigger=1, buckets=4)
-    # More of the log arrives; the job resumes from its checkpoint.
+    SR.current_ratings(spark, folder, f"{tmp_dir}/c", f"{tmp_dir}/cc", max_files_per_trigger=1)
+    # Fold the first runs into a base, then more of the log arrives; the job resumes from its checkpoint.
+    SR.CurrentRatingsLog(spark, f"{tmp_dir}/c").compact(upto=1)
     land_in_order(spark, full, "logged_at", folder, tmp_dir, 2, PARTS)
-    got = SR.current_ratings(spark, folder, f"{tmp_dir}/c", f"{tmp_dir}/cc", max_files_per_trigger=1, buckets=4)
+    got = SR.current_ratings(spark, folder, f"{tmp_dir}/c", f"{tmp_dir}/cc", max_files_per_trigger=1)
     assert rows(got) == rows(SIM.current_song_ratings(spark, tables))
 
 
+def test_current_ratings_log_replay_and_order(spark, tables, tmp_dir):
+    log = SR.CurrentRatingsLog(spark, f"{tmp_dir}/l")
+    full = read_table(spark, tables, "song_ratings")
+    late, early = full.where("logged_at >= '2026-04-01'"), full.where("logged_at < '2026-04-01'")
+    # Later arrivals applied first, a batch replayed: the result is unchanged.
+    log.append(late, 0)
+    log.append(early, 1)
+    log.append(early, 1)
+    assert rows(log.current()) == rows(SIM.current_song_ratings(spark, tables))
+
+
 def test_current_ratings_replayed_batch_is_harmless(spark, tables, tmp_dir):
     table = SR.CurrentRatingsTable(spark, f"{tmp_dir}/t", buckets=4)
     batch = read_table(spark, tables, "song_ratings")
