@@ -78,6 +78,12 @@ def test_current_ratings_log_replay_and_order(spark, tables, tmp_dir):
     assert rows(log.current()) == rows(SIM.current_song_ratings(spark, tables))
 
 
+def test_current_ratings_bucket_layout(spark, tables, tmp_dir):
+    got = SR.current_ratings(spark, os.path.join(tables, "song_ratings.parquet"), f"{tmp_dir}/b", f"{tmp_dir}/bc",
+                             layout="buckets", buckets=4)
+    assert rows(got) == rows(SIM.current_song_ratings(spark, tables))
+
+
 def test_current_ratings_replayed_batch_is_harmless(spark, tables, tmp_dir):
     table = SR.CurrentRatingsTable(spark, f"{tmp_dir}/t", buckets=4)
     batch = read_table(spark, tables, "song_ratings")
