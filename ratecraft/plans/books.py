@@ -171,3 +171,18 @@ FROM book_ratings r
 WHERE NOT EXISTS (SELECT 1 FROM book_users u WHERE u.user_id = r.user_id)
    OR NOT EXISTS (SELECT 1 FROM books b WHERE b.isbn = r.isbn)
 """
+
+
+def top_books_by_ratings(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The ``k`` most-rated ISBNs by row count (not by score), ties to the first ISBN in code-point order.
+
+    Every rating row counts, zeros and unknown books included, as in the
+    per-reader counts.
+    """
+    per_book = R.count_by(_ratings(spark, root).select("isbn"), "isbn", "n_ratings")
+    return R.top_k(per_book, "n_ratings", "isbn", k)
+
+
+TOP_BOOKS_BY_RATINGS_SQL = """
+SELECT isbn, count(*)::BIGINT AS n_ratings FROM book_ratings GROUP BY isbn ORDER BY n_ratings DESC, isbn LIMIT 5
+"""
