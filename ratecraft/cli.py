@@ -34,12 +34,14 @@ _MODULES = [books, songs, similarity, estimates, reviews, landing, streams]
 
 
 def jobs() -> dict:
-    """Every named job: public plan functions taking ``(spark, root)``."""
+    """Every named job: public plan functions taking ``(spark, root)`` and returning a DataFrame."""
     found = {}
     for m in _MODULES:
         for name, fn in inspect.getmembers(m, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == m.__name__ and not name.startswith("_") and params[:2] == ["spark", "root"]:
+            sig = inspect.signature(fn)
+            returns_frame = sig.return_annotation in ("DataFrame", DataFrame)
+            if (fn.__module__ == m.__name__ and not name.startswith("_") and returns_frame
+                    and list(sig.parameters)[:2] == ["spark", "root"]):
                 found[name] = fn
     return found
 
