@@ -85,3 +85,16 @@ def test_estimates_within_bounds(spark, tables):
     n_pairs = similarity.similarity_pair_count(spark, tables).first()[0]
     est = estimates.approx_similarity_pair_count(spark, tables).first()[0]
     assert abs(est - n_pairs) <= 0.02 * n_pairs
+
+
+def _batch_jobs():
+    from ratecraft import cli
+    return {n: f for n, f in sorted(cli.jobs().items()) if not f.__module__.endswith("streams")}
+
+
+@pytest.mark.parametrize("name", sorted(_batch_jobs()))
+def test_every_batch_job_stays_in_the_jvm_without_cross_joins(spark, name):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    plan = _plan(_batch_jobs()[name](spark, root))
+    for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert node not in plan, node
