@@ -131,3 +131,27 @@ def test_incremental_similarity_compaction(spark, tables, tmp_dir):
     land_in_order(spark, full, "logged_at", folder, tmp_dir, 2, PARTS)
     got = incremental_similarity(spark, folder, f"{tmp_dir}/s", f"{tmp_dir}/sc", max_files_per_trigger=1)
     assert rows(got, 9) == rows(SIM.song_item_similarity(spark, tables), 9)
+
+
+def test_genre_counts_compaction(spark, tables, tmp_dir, log):
+    out = f"{tmp_dir}/g"
+    SR.ratings_per_genre(spark, log, SG.catalogue_genres(spark, tables), out, f"{tmp_dir}/gc", max_files_per_trigger=1)
+    SR.compact_genre_counts(spark, out, upto=1)
+    SR.compact_genre_counts(spark, out, upto=3)
+    assert rows(SR.genre_counts(spark, out)) == rows(SG.ratings_per_genre(spark, tables))
+
+
+def test_hourly_compaction_and_late_rows(spark, tables, tmp_dir, log):
+    from ratecraft.sources.tables import SONG_RATINGS
+    job = SR.HourlyTopSongs(spark, f"{tmp_dir}/t")
+    first = SR.hourly_top_songs(spark, log, f"{tmp_dir}/t", f"{tmp_dir}/tc", max_files_per_trigger=1)
+    expected = rows(first)
+    before = rows(job._counts().groupBy("window_start", "song_id").sum("n"))
+    job.compact(upto=2)
+    assert rows(job._counts().groupBy("window_start", "song_id").sum("n")) == before
+    late = job.late_rows()
+    full = read_table(spark, tables, "song_ratings")
+    n_late = full.where("rated_at IS NULL OR logged_at - rated_at > INTERVAL 6 HOURS").count()
+    assert late.count() == n_late
+    assert "batch_id" not in SONG_RATINGS.fieldNames()
+    assert rows(job.result()) == expected
