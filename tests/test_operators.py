@@ -61,3 +61,19 @@ def test_whole_file_documents(spark, tmp_dir):
     docs = C.read_text_corpus(spark, tmp_dir, unit="file").collect()
     assert [r["text"] for r in docs] == ["line one\nline two\n"]
     assert C.read_lines(spark, os.path.join(tmp_dir, "test", "pos")).count() == 2
+
+
+def test_results_do_not_depend_on_partitioning(spark, tables):
+    from ratecraft.plans import books, reviews
+    jobs = [books.avg_rating_by_location, SIM.song_item_similarity, SIM.top_similar_songs,
+            reviews.nb_count_test_predictions, reviews.ml_nb_tfidf_vocab_predictions]
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    results = []
+    try:
+        for n in ("1", "7"):
+            spark.conf.set(key, n)
+            results.append([rows(job(spark, tables), 9) for job in jobs])
+    finally:
+        spark.conf.set(key, previous)
+    assert results[0] == results[1]
