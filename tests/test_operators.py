@@ -14,7 +14,7 @@ from ratecraft.plans import similarity as SIM
 from ratecraft.sources import corpus as C
 from ratecraft.sources.tables import read_table
 
-from helpers import rows
+from helpers import rows, rows_close
 
 
 def test_ordinal_is_a_dense_global_position(spark):
@@ -73,7 +73,8 @@ def test_results_do_not_depend_on_partitioning(spark, tables):
     try:
         for n in ("1", "7"):
             spark.conf.set(key, n)
-            results.append([rows(job(spark, tables), 9) for job in jobs])
+            results.append([job(spark, tables).collect() for job in jobs])
     finally:
         spark.conf.set(key, previous)
-    assert results[0] == results[1]
+    for job, one, seven in zip(jobs, *results):
+        assert rows_close(one, seven), job.__name__
