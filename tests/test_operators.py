@@ -78,3 +78,12 @@ def test_results_do_not_depend_on_partitioning(spark, tables):
         spark.conf.set(key, previous)
     for job, one, seven in zip(jobs, *results):
         assert rows_close(one, seven), job.__name__
+
+
+def test_heavy_hitters_threshold(spark):
+    from ratecraft.operators.approx import heavy_hitters
+    # Made-up counts: 1000 rows; song 1 holds exactly 1%, song 2 just under, song 3 a third.
+    keys = [1] * 10 + [2] * 9 + [3] * 333 + list(range(100, 748))
+    df = spark.createDataFrame([(k,) for k in keys], "song_id long")
+    got = sorted(tuple(r) for r in heavy_hitters(df, "song_id", 0.01).collect())
+    assert got == [(1, 10), (3, 333)]
