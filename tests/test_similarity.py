@@ -108,3 +108,17 @@ def test_book_similarity_uses_text_ids(spark, tables):
     sim = SIM.book_item_similarity(spark, tables)
     assert sim.schema["isbn_a"].dataType.simpleString() == "string"
     assert sim.where("isbn_a >= isbn_b").count() == 0
+
+
+def test_sampled_estimates_are_unbiased_on_average(spark, tables):
+    norm = SIM.normalized_song_ratings(spark, tables)
+    exact = S.co_rated_pairs(norm).count()
+    ratios = []
+    for seed in range(6):
+        est = S.sampled_similarity(norm, pair_budget=16, seed=seed)
+        total, sampled = est.agg(F.sum("est_n_users"), F.sum("n_sampled")).first()
+        assert sampled < exact
+        ratios.append(total / exact)
+    # Sampling is decided by a seeded hash, so these ratios are reproducible.
+    assert abs(sum(ratios) / len(ratios) - 1) < 0.03
+    assert all(abs(r - 1) < 0.1 for r in ratios)
