@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.llm.decontaminate import contaminated
+from ratecraft.llm.language_model import pseudo_likelihoods
+from ratecraft.llm.main_text import labelled_pages, main_texts, train
 from ratecraft.llm.near_copies import near_copies
 from ratecraft.llm.packing import packed_sequences
 from ratecraft.llm.personal_data import PATTERNS, listed, personal_data
@@ -77,3 +79,14 @@ def judged_urls(pages: DataFrame, listed: DataFrame) -> DataFrame:
     pages = listed_urls(pages.select("page_id", "url"), listed)
     pages = pages.select("page_id", "listed", host.alias("host"), path.alias("path")).withColumn("_rule", rule_of(F.col("host"), F.col("path"), URL_RULES))
     return pages.select("page_id", "host", "path", F.col("_rule.rule").alias("rule"), F.coalesce("_rule.verdict", F.when(F.col("listed"), "block").otherwise("allow")).alias("verdict"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every page, by a model trained on pages that mark theirs."""
+    pages = table(spark, root, "pages")
+    return main_texts(pages, train(labelled_pages(pages))).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Masked pseudo-likelihood of every document under a network trained on all of them."""
+    return pseudo_likelihoods(table(spark, root, "documents"))
