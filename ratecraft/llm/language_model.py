@@ -49,8 +49,7 @@ class WindowNetwork:
         group, place = np.divmod(word, PLACES)
 
         def normal(x):
-            x -= x.max(1, keepdims=True)
-            np.exp(x, out=x)
+            np.exp(np.clip(x, -40, 40, out=x), out=x)
             x /= x.sum(1, keepdims=True)
             return x
 
@@ -70,11 +69,13 @@ class WindowNetwork:
         self.group[:-1] -= scale * 8 * (hidden.T @ groups)
         self.group[-1] -= scale * 8 * groups.sum(0)
         self.inner -= scale * 8 * (hidden.T @ places)
-        np.add.at(self.place, group, -scale * 8 * places)
+        member = np.zeros((len(word), GROUPS), np.float32)
+        member[rows, group] = 1
+        self.place -= scale * 8 * (member.T @ places)
         self.hidden -= scale * back.sum(0)
         back *= -scale * 32
         for k in range(len(WINDOW)):
-            np.add.at(self.vectors[k], context[k], back)
+            np.add.at(self.vectors[k].reshape(-1), (context[k][:, None] * SIZE + np.arange(SIZE)).reshape(-1), back.reshape(-1))
 
 
 def _windows(column: pa.Array, known: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -151,7 +152,7 @@ def pseudo_likelihoods(docs: DataFrame, *, id_column: str = "doc_id", text_colum
         parts = (pieces.agg(F.max("part")).first()[0] or 0) + 1
         while parts > 1:  # means of means, so no task reads the parameters of all others
             parts = -(-parts // FAN_IN)
-            pieces = pieces.groupBy("piece", F.floor(F.col("part") / FAN_IN).alias("part")).applyInArrow(
+            pieces = pieces.withColumn("part", F.floor(F.col("part") / FAN_IN).cast("int")).groupBy("piece", "part").applyInArrow(
                 lambda key, t: _mean(t).append_column("part", pa.array([key[1].as_py()], pa.int32())), "piece int, weight double, values binary, part int")
         found = sorted((r.piece, bytes(r["values"])) for r in pieces.select("piece", "values").collect())
         if found:
