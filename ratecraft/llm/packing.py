@@ -8,7 +8,8 @@ unused neighbours of a seed document fill the seed's window.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,8 @@ from ratecraft.llm.words import SPACE, find_words, mix, slices
 
 #: Tokens of one index shard; a longer document makes a longer shard.
 SHARD_TOKENS = 2_000_000
-#: Different words whose tokens a worker remembers.
-KNOWN_WORDS = 1_000_000
+#: Different words whose tokens a worker remembers from one task to the next, and words that are encoded together.
+KNOWN_WORDS, ENCODED_WORDS = 400_000, 4096
 #: Most telling terms of a seed document that make its query.
 QUERY_TERMS = 48
 K1, B = 1.2, 0.75
@@ -54,9 +55,13 @@ class WordTokens:
         if len(new):
             data = words.data.tobytes()
             texts = [data[words.start[i] : words.end[i]].decode() for i in example[new]]
-            found = [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            found, sizes = [], []
+            for i in range(0, len(texts), ENCODED_WORDS):
+                ids = [x.ids for x in self.tokenizer.encode_batch_fast(texts[i : i + ENCODED_WORDS], add_special_tokens=False)]
+                sizes += map(len, ids)
+                found.append(np.fromiter(chain.from_iterable(ids), np.uint32))
             begin = len(self.first) - 1
-            self.first = np.append(self.first, self.first[-1] + np.cumsum([len(x) for x in found]))
+            self.first = np.append(self.first, self.first[-1] + np.cumsum(sizes))
             self.ids = np.concatenate([self.ids, *found])
             known, place = np.append(self.known, distinct[new]), np.append(self.place, begin + np.arange(len(new)))
             order = np.argsort(known)
@@ -68,9 +73,15 @@ class WordTokens:
         return ids, ends[words.first]
 
 
+@cache
+def word_tokens(path: str) -> WordTokens:
+    """The worker's own tokens of a tokenizer file, kept as long as the worker lives."""
+    return WordTokens(path)
+
+
 def _tokenized(batches: Iterator[pa.RecordBatch], path: str, end_token: int) -> Iterator[pa.RecordBatch]:
     """Token ids of each text with the end token, and a signature that texts of similar words tend to share."""
-    tokens = WordTokens(path)
+    tokens = word_tokens(path)
     width = np.dtype(np.uint16 if max(tokens.tokenizer.get_vocab_size(), end_token) < 1 << 16 else np.uint32)
     for batch in slices(batches, "text"):
         ids, at = tokens.encode(batch.column("text"))
