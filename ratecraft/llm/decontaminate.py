@@ -106,7 +106,7 @@ def search(index: Index, words: np.ndarray, first: np.ndarray, threshold: float)
     half, term = np.divmod(pairs, len(index.terms))
     count, blocks = int(half_first[-1]), index.blocks
     place, owner = _spread(index.block_first, term)
-    bound = np.bincount(half[owner] * blocks + index.block[place], index.block_weight[place], count * blocks).reshape(count, blocks)
+    bound = np.bincount(half[owner] * blocks + index.block[place], index.block_weight[place], count * blocks).reshape(count, blocks).astype(float)
     bound += np.bincount(half, index.common[term], count)[:, None]
     follows = np.ones(count, bool)
     follows[half_first[1:][halves > 0] - 1] = False
