@@ -55,6 +55,17 @@ def test_dedupe(spark, tables, tmp_dir, log):
     assert rows(got) == rows(read_table(spark, tables, "song_ratings").distinct())
 
 
+def test_dedupe_of_rows_that_arrive_in_any_order(spark, tables, tmp_dir):
+    """Copies of a row land in different files, far apart in arrival time, and a second run resumes after the first."""
+    log, full = os.path.join(tmp_dir, "mixed"), read_table(spark, tables, "song_ratings")
+    shuffled = full.unionAll(full.limit(500))
+    land_in_order(spark, shuffled, F.xxhash64("user_id", "logged_at"), log, tmp_dir, last=2)
+    SR.dedupe(spark, log, f"{tmp_dir}/m", f"{tmp_dir}/mc", max_files_per_trigger=1)
+    land_in_order(spark, shuffled, F.xxhash64("user_id", "logged_at"), log, tmp_dir, first=2)
+    got = SR.dedupe(spark, log, f"{tmp_dir}/m", f"{tmp_dir}/mc", max_files_per_trigger=1)
+    assert rows(got) == rows(full.distinct())
+
+
 def test_current_ratings_and_restart(spark, tables, tmp_dir):
     folder = os.path.join(tmp_dir, "log")
     full = read_table(spark, tables, "song_ratings")
