@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ PARITY_BITS = 1024
 BLOCK_ROWS = 4096
 #: Average bytes a word takes in a text; only the choice between two exact plans depends on it.
 WORD_BYTES = 6.5
+#: Shingles that two unrelated texts have in common on average; only that choice depends on it.
+COMMON_SHINGLES = 1
 
 
 def most_different(a: int, b: int, percent: int) -> int:
@@ -50,37 +53,60 @@ def size_bands(percent: int, limit: int = 1 << 40) -> list[int]:
     return ends
 
 
-def allocate(band: int, sets: float, bands: list[int], percent: int, pair_cost: float = 0.03) -> tuple[int, int]:
-    """Cheapest (segments, those of them with one-deletion neighbourhoods) for a band of ``sets`` sets.
+class Plan(NamedTuple):
+    """Segments of a size band, how many of them have one-deletion neighbourhoods, and spare segments for each needed one."""
+
+    segments: int
+    deletions: int
+    spare: float
+
+
+def allocate(band: int, sets: float, bands: list[int], percent: int, pair_cost: float = 0.03) -> Plan:
+    """Cheapest plan for a band of ``sets`` sets.
 
     A segment with deletions finds sets that differ there by one shingle, so it
     stands for two plain ones. Costs are indexed rows plus expected chance
-    agreements of unrelated sets, which grow with the square of the band.
+    agreements of unrelated sets, which grow with the square of the band. There
+    are twice as many spare segments as a set is expected to leave empty.
     """
     top = needed(bands[band + 1] - 1, percent)
     best = None
     for deletions in sorted({top // 2 * k // 8 for k in range(9)}):
-        segments = top - deletions
-        mean = bands[band] / segments
-        plain, loose = math.exp(-2 * mean), ((1 + mean) * math.exp(-mean)) ** 2
+        mean = bands[band] / (top - deletions)
+        empty, thin = math.exp(-mean), (1 + mean) * math.exp(-mean)
+        spare = min(1.0, 2 * ((top - 2 * deletions) * empty + 2 * deletions * thin) / top)
+        segments = top + math.ceil(top * spare) - deletions
         rows = sets * (segments - deletions + deletions * (1 + mean))
-        cost = rows + pair_cost * sets**2 / 2 * ((segments - deletions) * plain + deletions * loose)
+        chance = COMMON_SHINGLES * ((segments - deletions) * empty**2 + deletions * thin**2) / segments
+        cost = rows + pair_cost * sets**2 / 2 * chance
         if best is None or cost < best[0]:
-            best = cost, segments, deletions
-    return best[1], best[2]
+            best = cost, Plan(segments, deletions, spare)
+    return best[1]
 
 
-def segment_signatures(hashes: np.ndarray, band: int, segments: int, deletions: int, credit: int) -> np.ndarray:
-    """Hashes of a set's first segments that together stand for ``credit`` plain ones; the last ``deletions`` also index their one-deletion subsets."""
-    plain = segments - deletions
-    used = min(segments, credit if credit <= plain else plain + -(-(credit - plain) // 2))
-    at = (hashes >> np.uint64(24)) % np.uint64(segments)
-    total = np.zeros(segments, np.uint64)
+def segment_signatures(hashes: np.ndarray, band: int, plan: Plan, least: int, most: int) -> np.ndarray:
+    """Hashes of a set's first segments; the last ``plan.deletions`` segments also index their one-deletion subsets.
+
+    The set meets partners that need ``least`` to ``most`` plain segments. With
+    the spare ones, linked sets agree in more segments than the spare count, so
+    a set with no more empty segments than that has a full one in common with
+    every partner and leaves the empty ones out. Unrelated sets would else
+    agree in them by chance.
+    """
+    plain = plan.segments - plan.deletions
+    needs = np.arange(least, most + 1)
+    spare = np.ceil(needs * plan.spare).astype(np.int64)
+    used = np.where(needs + spare <= plain, needs + spare, plain + (needs + spare - plain + 1) // 2)
+    last = used[-1]
+    at = ((hashes >> np.uint64(24)) % np.uint64(plan.segments)).astype(np.int64)
+    total, size = np.zeros(plan.segments, np.uint64), np.bincount(at, minlength=plan.segments)
     np.add.at(total, at, hashes)
-    salt = mix(np.arange(segments, dtype=np.uint64) + np.uint64((band + 1) << 32))
-    out = mix(total[:used] + salt[:used])
-    if used > plain:
-        loose = (at >= plain) & (at < used)
+    thin = np.cumsum(np.where(np.arange(last) < plain, size[:last] == 0, 2 * (size[:last] <= 1)))
+    empty_too = (thin[used - 1] > spare).any()
+    salt = mix(np.arange(plan.segments, dtype=np.uint64) + np.uint64((band + 1) << 32))
+    out = mix(total + salt)[:last][(size[:last] > 0) | empty_too]
+    if last > plain:
+        loose = (at >= plain) & (at < last) & ((size[at] > 1) | empty_too)
         out = np.concatenate([out, mix(total[at[loose]] - hashes[loose] + salt[at[loose]])])
     return out
 
@@ -91,7 +117,7 @@ def _shingle_sets(batch: pa.RecordBatch, text: str, length: int) -> Iterator[np.
         yield np.unique(shingle_hashes(words.hashes[begin:end], length))
 
 
-def _describe(batches: Iterator[pa.RecordBatch], length: int, percent: int, bands: list[int], plans: dict[int, tuple[int, int]]) -> Iterator[pa.RecordBatch]:
+def _describe(batches: Iterator[pa.RecordBatch], length: int, percent: int, bands: list[int], plans: dict[int, Plan]) -> Iterator[pa.RecordBatch]:
     """Size, identity, parity sketch and segment signatures of each text's set."""
     for batch in slices(batches, "text"):
         sizes, keys, sketches, signatures = [], [], [], []
@@ -105,8 +131,8 @@ def _describe(batches: Iterator[pa.RecordBatch], length: int, percent: int, band
             if n:
                 own = int(np.searchsorted(bands, n, "right")) - 1
                 for band in (own, own - 1)[: 1 + (own > 0 and -(-percent * n // 100) < bands[own])]:
-                    segments, deletions = plans.get(band) or allocate(band, 1, bands, percent)
-                    found.append(segment_signatures(s, band, segments, deletions, needed(n, percent)))
+                    most = needed(min(n, bands[band + 1] - 1), percent)
+                    found.append(segment_signatures(s, band, plans.get(band) or allocate(band, 1, bands, percent), needed(-(-percent * n // 100), percent), most))
             signatures.append(np.concatenate(found) if found else np.zeros(0, np.uint64))
         ends = np.concatenate([[0], np.cumsum([len(x) for x in signatures])])
         yield pa.RecordBatch.from_arrays([

@@ -74,13 +74,37 @@ def test_one_deletion_segments_find_all_linked_sets():
     """Where a band is large, fewer segments with one-deletion neighbourhoods still share a signature."""
     bands = size_bands(90)
     band = int(np.searchsorted(bands, 100, "right")) - 1
-    assert allocate(band, 10, bands, 90)[1] == 0
-    segments, deletions = allocate(band, 1e12, bands, 90)
-    assert deletions > 0
+    assert allocate(band, 10, bands, 90).deletions == 0
+    plan = allocate(band, 1e12, bands, 90)
+    assert plan.deletions > 0
     for _ in range(200):
         a = RANDOM.integers(0, 2**63, 100).astype(np.uint64)
         b = np.append(a[5:], RANDOM.integers(0, 2**63, 5).astype(np.uint64))
-        assert set(segment_signatures(a, band, segments, deletions, needed(100, 90))) & set(segment_signatures(b, band, segments, deletions, needed(100, 90)))
+        assert set(segment_signatures(a, band, plan, needed(90, 90), needed(100, 90))) & set(segment_signatures(b, band, plan, needed(90, 90), needed(100, 90)))
+
+
+@pytest.mark.parametrize("sets", [10, 1e12])
+@pytest.mark.parametrize("percent", [50, 80, 90])
+def test_sets_at_the_limit_share_a_segment_and_unrelated_ones_do_not(percent, sets):
+    """Also across size bands, and for sets so large that many of their segments are empty."""
+    bands = size_bands(percent)
+
+    def signatures(s, band):
+        n = len(s)
+        return set(segment_signatures(s, band, allocate(band, sets, bands, percent), needed(-(-percent * n // 100), percent), needed(min(n, bands[band + 1] - 1), percent)).tolist())
+
+    chance = 0
+    for i in range(300):
+        small = int(RANDOM.integers(1, 40 if i % 3 else 3000))
+        large = int(RANDOM.integers(small, 100 * small // percent + 1))
+        common = -(-percent * (small + large) // (100 + percent))
+        a = RANDOM.integers(0, 2**63, small).astype(np.uint64)
+        b = np.append(a[:common], RANDOM.integers(0, 2**63, large - common).astype(np.uint64))
+        band = int(np.searchsorted(bands, small, "right")) - 1
+        assert signatures(a, band) & signatures(b, band)
+        if small > 1000 and percent >= 80:  # below that, most segments are empty
+            chance += bool(signatures(a, band) & signatures(RANDOM.integers(0, 2**63, large).astype(np.uint64), band))
+    assert chance <= 5
 
 
 def test_components_of_a_chain_a_star_and_a_loop(spark):
