@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratecraft.operators.text import class_term_counts, term_frequencies
@@ -119,6 +119,24 @@ def unseen_terms(model: CountNBModel, doc_terms: DataFrame) -> DataFrame:
     return grid.join(model.term_counts, ["label", "term"], "left_anti").select("doc_id", "label", "term", "tf")
 
 
+def telling_terms(model: CountNBModel, k: int = 10) -> DataFrame:
+    """``(label, rank, term, n_own, n_other, weight)``: the ``k`` terms that speak most strongly for each class.
+
+    ``weight`` is the term's log-likelihood in the class minus that in the other
+    class; equal ones are ranked by term. Each task keeps its own best ``k``
+    before the shuffle.
+    """
+    count = lambda c: F.coalesce(F.sum(F.when(F.col("label") == c, F.col("n"))), F.lit(0)).cast("long")
+    counts = model.term_counts.groupBy("term").agg(*(count(c).alias(f"_n{c}") for c in CLASSES))
+    sides = F.array(*(F.struct(F.lit(c).alias("label"), F.col(f"_n{c}").alias("n_own"), F.col(f"_n{1 - c}").alias("n_other")) for c in CLASSES))
+    own = F.broadcast(model.class_constants.select("label", F.col("denominator").alias("_own")))
+    other = F.broadcast(model.class_constants.select((1 - F.col("label")).alias("label"), F.col("denominator").alias("_other")))
+    best = Window.partitionBy("label").orderBy(((1 + F.col("n_own")) / (1 + F.col("n_other"))).desc(), "term")
+    top = counts.select("term", F.inline(sides)).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    weight = F.log((1 + F.col("n_own")) / F.col("_own")) - F.log((1 + F.col("n_other")) / F.col("_other"))
+    return top.join(own, "label").join(other, "label").select("label", "rank", "term", "n_own", "n_other", weight.alias("weight"))
+
+
 def term_log_likelihood(model: CountNBModel, doc_terms: DataFrame) -> DataFrame:
     """``(doc_id, label, term, tf, loglik)`` with ``loglik = tf * ln((1 + n) / denominator)``."""
     filled = zero_filled_terms(model, doc_terms)

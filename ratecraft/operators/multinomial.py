@@ -41,12 +41,8 @@ def idf_weights(train: DataFrame, profile: str = "raw", group: tuple[str, ...] =
     With ``group`` columns (for example split and label) each group gets its
     own document count ``m`` and its own idf, computed in the same job.
     """
-    if group:
-        tf = (train.select("doc_id", *group, F.explode(tokens(F.col("text"), profile)).alias("term"))
-                   .groupBy("doc_id", *group, "term").agg(F.count(F.lit(1)).alias("tf")))
-    else:
-        tf = term_frequencies(train, profile)
-    df = tf.groupBy(*group, "term").agg(F.count(F.lit(1)).alias("df"))
+    terms = train.select(*group, F.explode(F.array_distinct(tokens(F.col("text"), profile))).alias("term"))
+    df = terms.groupBy(*group, "term").agg(F.count(F.lit(1)).alias("df"))
     if not group:
         m = train.agg(F.count(F.lit(1))).scalar()
         return df.select("term", "df", F.log((m + F.lit(1)) / (F.col("df") + F.lit(1))).alias("idf"))

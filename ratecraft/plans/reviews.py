@@ -131,6 +131,16 @@ def nb_unseen_terms(spark: SparkSession, root: str) -> DataFrame:
     return NB.unseen_terms(train_count_nb(spark, root), doc_term_counts(spark, root))
 
 
+def nb_known_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Test-line terms that occur in a class's training lines, with both counts."""
+    return NB.seen_terms(train_count_nb(spark, root), doc_term_counts(spark, root))
+
+
+def nb_telling_terms(spark: SparkSession, root: str) -> DataFrame:
+    """The ten training terms that speak most strongly for each class."""
+    return NB.telling_terms(train_count_nb(spark, root))
+
+
 def nb_zero_filled_terms(spark: SparkSession, root: str) -> DataFrame:
     """Test-line terms with their training count per class, 0 when unseen."""
     return NB.zero_filled_terms(train_count_nb(spark, root), doc_term_counts(spark, root))
@@ -171,6 +181,11 @@ def term_idf_weights(spark: SparkSession, root: str) -> DataFrame:
     return MN.idf_weights(_split(spark, root, "train"), "raw")
 
 
+def idf_per_split_and_class(spark: SparkSession, root: str) -> DataFrame:
+    """Document frequency and idf of raw terms, fitted on each split and class by itself."""
+    return MN.idf_weights(_reviews(spark, root), "raw", group=("split", "label"))
+
+
 def review_tfidf(spark: SparkSession, root: str) -> DataFrame:
     """TF-IDF of training-vocabulary terms in every review line."""
     return MN.tfidf(_reviews(spark, root), term_idf_weights(spark, root), "raw")
@@ -322,6 +337,15 @@ pr AS (SELECT doc_id, any_value(true_label) AS label,
 NB_CLASS_PRIORS_SQL = _NB_WITH + "SELECT label, n_docs, prior FROM consts"
 NB_DENOMINATORS_SQL = _NB_WITH + "SELECT label, n_tokens, n_terms, denominator FROM consts"
 NB_UNSEEN_TERMS_SQL = _NB_WITH + "SELECT doc_id, label, term, tf FROM zf WHERE n = 0"
+NB_KNOWN_TERMS_SQL = _NB_WITH + "SELECT doc_id, label, term, tf, n FROM zf WHERE n > 0"
+NB_TELLING_TERMS_SQL = _NB_WITH + """
+SELECT label, row_number() OVER (PARTITION BY label ORDER BY (1 + n_own) / (1 + n_other) DESC, term)::INT AS rank, term, n_own, n_other,
+       ln((1 + n_own) / own.denominator) - ln((1 + n_other) / other.denominator) AS weight
+FROM (SELECT cls.label, term, coalesce(sum(n) FILTER (WHERE ct.label = cls.label), 0)::BIGINT AS n_own,
+             coalesce(sum(n) FILTER (WHERE ct.label <> cls.label), 0)::BIGINT AS n_other
+      FROM ct CROSS JOIN cls GROUP BY cls.label, term)
+JOIN consts own USING (label) JOIN consts other ON other.label = 1 - own.label
+QUALIFY rank <= 10"""
 NB_ZERO_FILLED_TERMS_SQL = _NB_WITH + "SELECT doc_id, label, term, tf, n FROM zf"
 NB_TERM_LOG_LIKELIHOOD_SQL = _NB_WITH + "SELECT doc_id, label, term, tf, loglik FROM ll"
 NB_DOCUMENT_SCORES_SQL = _NB_WITH + "SELECT doc_id, label, score FROM sc"
@@ -369,6 +393,11 @@ acc AS (SELECT count(*)::BIGINT AS n_test,
 
 
 TERM_IDF_WEIGHTS_SQL = _vocab_nb_sql(RAW_TOKENS_SQL, True, 4) + "SELECT term, df::BIGINT AS df, idf FROM idf"
+IDF_PER_SPLIT_AND_CLASS_SQL = f"""
+SELECT split, label, term, count(*)::BIGINT AS df, ln((any_value(m) + 1) / (count(*) + 1)) AS idf
+FROM (SELECT split, label, m, unnest(list_distinct({RAW_TOKENS_SQL})) AS term
+      FROM reviews JOIN (SELECT split, label, count(*) AS m FROM reviews GROUP BY split, label) USING (split, label))
+GROUP BY split, label, term"""
 REVIEW_TFIDF_SQL = _vocab_nb_sql(RAW_TOKENS_SQL, True, 4) + """
 SELECT tf.doc_id, tf.term, tf.tf::BIGINT AS tf, tf.tf * idf.idf AS tfidf FROM tf JOIN idf USING (term)"""
 ML_NB_TFIDF_VOCAB_MODEL_SQL = _vocab_nb_sql(RAW_TOKENS_SQL, True, 4) + "SELECT label, term, theta, logprior FROM theta"
