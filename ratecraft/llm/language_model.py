@@ -3,6 +3,8 @@
 The network predicts each word from the two words before and the two after
 it. Words are numbered by frequency; the prediction first names the word's
 group and then its place in the group, so a step costs two small softmaxes.
+Rarer words share numbers; within a shared number, each word has the share
+that it has in the whole corpus.
 """
 
 from __future__ import annotations
@@ -78,11 +80,16 @@ class WindowNetwork:
             np.add.at(self.vectors[k].reshape(-1), (context[k][:, None] * SIZE + np.arange(SIZE)).reshape(-1), back.reshape(-1))
 
 
+def _numbers(hashes: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word stands among the sorted known ones, and whether it is one of them."""
+    at = np.minimum(np.searchsorted(known, hashes), max(0, len(known) - 1))
+    return at, known[at] == hashes if len(known) else np.zeros(len(at), bool)
+
+
 def _windows(column: pa.Array, known: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Numbers of all words, of their neighbours at each window position, and where each text's words begin."""
     words = find_words(column, PUNCTUATION)
-    at = np.minimum(np.searchsorted(known, words.hashes), max(0, len(known) - 1))
-    hit = known[at] == words.hashes if len(known) else np.zeros(len(at), bool)
+    at, hit = _numbers(words.hashes, known)
     word = np.where(hit, number[at] if len(known) else 0, VOCABULARY - SHARED + (words.hashes % np.uint64(SHARED)).astype(np.int64)).astype(np.int64)
     text = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
     context = np.full((len(WINDOW), len(word)), VOCABULARY)
@@ -123,7 +130,18 @@ def _score(batches: Iterator[pa.RecordBatch], model, known: np.ndarray, number:
         word, context, first = _windows(batch.column("text"), known, number)
         found = [network.forward(context[:, i : i + STEP_WORDS], word[i : i + STEP_WORDS])[0] for i in range(0, len(word), STEP_WORDS)]
         total = np.append(0, np.cumsum(np.concatenate(found), dtype=np.float64)) if found else np.zeros(1)
-        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.diff(first)), pa.array(total[first[1:]] - total[first[:-1]])], ["id", "n_words", "log_likelihood"])
+        rare = np.append(0, np.cumsum(word >= VOCABULARY - SHARED))
+        yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("id"), *(pa.array(x) for x in (np.diff(first), rare[first[1:]] - rare[first[:-1]], total[first[1:]] - total[first[:-1]]))],
+                                         ["row", "id", "n_words", "n_rare", "log_likelihood"])
+
+
+def _rare(batches: Iterator[pa.RecordBatch], known: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Every word that shares its number, with its text's row."""
+    for batch in slices(batches, "text"):
+        words = find_words(batch.column("text"), PUNCTUATION)
+        rare = ~_numbers(words.hashes, known)[1]
+        row = np.repeat(batch.column("row").to_numpy(), np.diff(words.first))
+        yield pa.RecordBatch.from_arrays([pa.array(row[rare]), pa.array(words.hashes[rare].view(np.int64))], ["row", "word"])
 
 
 def pseudo_likelihoods(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", rounds: int = 2, rate: float = 0.3) -> DataFrame:
@@ -131,7 +149,9 @@ def pseudo_likelihoods(docs: DataFrame, *, id_column: str = "doc_id", text_colum
 
     Each round trains on its own share of the texts, dealt by hash: every task
     starts from the same parameters, and their mean, weighted by words, starts
-    the next round. All texts are trained on once.
+    the next round. All texts are trained on once. A word without an own number
+    has its number's probability times its part of all the corpus's words of
+    that number.
 
     Returns ``id_column``, ``n_words`` (long), ``log_likelihood`` (the sum of
     each word's log-probability given its neighbours on both sides) and
@@ -140,8 +160,9 @@ def pseudo_likelihoods(docs: DataFrame, *, id_column: str = "doc_id", text_colum
     """
     context = docs.sparkSession.sparkContext
     source = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    words = source.select("text").mapInArrow(_count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
-    top = words.orderBy(F.desc("count"), "word").limit(VOCABULARY - SHARED).select("word").toArrow().column(0).to_numpy().view(np.uint64)
+    words = stored(source.select("text").mapInArrow(_count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
+    frequent = words.orderBy(F.desc("count"), "word").limit(VOCABULARY - SHARED).toArrow()
+    top = frequent.column("word").to_numpy().view(np.uint64)
     order = np.argsort(top)
     vocabulary = {"known": top[order], "number": order}
     network = WindowNetwork().values
@@ -157,5 +178,16 @@ def pseudo_likelihoods(docs: DataFrame, *, id_column: str = "doc_id", text_colum
         found = sorted((r.piece, bytes(r["values"])) for r in pieces.select("piece", "values").collect())
         if found:
             network = np.frombuffer(b"".join(v for _, v in found), np.float32)
-    scored = source.mapInArrow(partial(_score, model=context.broadcast(network), **vocabulary), "id long, n_words long, log_likelihood double")
+    source = source.withColumn("row", F.xxhash64("id", "text"))
+    scored = source.mapInArrow(partial(_score, model=context.broadcast(network), **vocabulary), "row long, id long, n_words long, n_rare long, log_likelihood double")
+
+    shared = F.col("word").bitwiseAND(F.lit(SHARED - 1))
+    totals = np.zeros(SHARED)
+    for r in words.groupBy(shared.alias("number")).agg(F.sum("count").alias("count")).collect():
+        totals[r.number] = r["count"]
+    np.subtract.at(totals, (top % np.uint64(SHARED)).astype(np.int64), frequent.column("count").to_numpy())
+    part = F.log(F.col("count") / F.get(F.array(*map(F.lit, totals.tolist())), shared.cast("int")))
+    # A mean, as rows with equal ids and texts have one sum together.
+    parts = source.select("row", "text").mapInArrow(partial(_rare, known=vocabulary["known"]), "row long, word long").join(words, "word").groupBy("row").agg(F.avg(part).alias("part"))
+    scored = scored.join(parts, "row", "left").withColumn("log_likelihood", F.col("log_likelihood") + F.col("n_rare") * F.coalesce("part", F.lit(0.0)))
     return scored.select(F.col("id").alias(id_column), "n_words", "log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")).alias("mean_log_likelihood"))

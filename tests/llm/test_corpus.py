@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ratecraft.llm import jobs
 from ratecraft.llm.components import connected_components
 from ratecraft.llm.decontaminate import contaminated
-from ratecraft.llm.language_model import WINDOW, WindowNetwork, pseudo_likelihoods
+from ratecraft.llm.language_model import SHARED, VOCABULARY, WINDOW, WindowNetwork, pseudo_likelihoods
 from ratecraft.llm.main_text import blocks, labelled_pages, main_texts, train
 from ratecraft.llm.near_copies import allocate, near_copies, needed, segment_signatures, size_bands
 from ratecraft.llm.packing import packed_sequences
@@ -25,6 +25,7 @@ from ratecraft.llm.quality import counts, judged
 from ratecraft.llm.quotations import reply_threads
 from ratecraft.llm.sharding import shuffled_shards
 from ratecraft.llm.url_filter import listed_urls, rule_of
+from ratecraft.llm.words import PUNCTUATION, find_words
 
 RANDOM = np.random.default_rng(1)
 WORDS = ["".join(RANDOM.choice(list("abcdeé"), RANDOM.integers(2, 7))) for _ in range(500)]
@@ -204,6 +205,17 @@ def test_network_beats_word_frequencies_and_finds_odd_texts(spark):
     assert (got[41].n_words, got[41].log_likelihood, got[41].mean_log_likelihood) == (0, 0.0, None)
 
 
+def test_rare_words_count_by_their_own_frequency(spark):
+    """Of two words that share a number, one that the corpus has four times is four times as likely."""
+    numbered = {w: int(find_words(pa.array([w]), PUNCTUATION).hashes[0] % np.uint64(SHARED)) for w in (f"rare{i}" for i in range(500))}
+    known, odd = [w for w, n in numbered.items() if n == numbered["rare0"]][:2]
+    frequent = [f"word{i}" for i in range(VOCABULARY - SHARED)]
+    texts = [" ".join(frequent)] * 5 + [f"word1 word2 {w} word3 word4" for w in [known] * 4 + [odd]]
+    rows = [(i, t) for i, t in enumerate(texts[:-2])] + [(None, texts[-2]), (100, texts[-1])]
+    got = {r.doc_id: r.log_likelihood for r in pseudo_likelihoods(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[5] == pytest.approx(got[None]) == pytest.approx(got[100] + np.log(4))
+
+
 def test_network_gradient_matches_differences():
     network = WindowNetwork()
     word, context = RANDOM.integers(0, 900, 50), RANDOM.integers(0, 900, (len(WINDOW), 50))
