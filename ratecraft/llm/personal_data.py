@@ -1,9 +1,11 @@
 """Personal data in texts: fixed patterns find seed entities, whose contexts lead to identifiers that no pattern describes.
 
-A cue is the word before a colon, equals or number sign in front of a value
-(``token = "..."``). Cues and values form a graph: a cue is as reliable as the
-values it introduces, a value as reliable as its cues. Values that the fixed
-patterns do not know but reliable cues introduce are identifiers, too.
+A cue is what stands beside a value: the one to three words before it or after
+it, whatever punctuation is between them, or the word before a colon, equals or
+number sign (``token = "..."``). Cues and values form a graph: a cue is as
+reliable as the values it introduces, a value as reliable as its best cue.
+Values that the fixed patterns do not know but reliable cues introduce are
+identifiers, too.
 """
 
 from __future__ import annotations
@@ -21,13 +23,16 @@ PATTERNS = {
     "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){13,18}+(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Long mixed strings are seeds of the kind "key"; shorter ones need a reliable cue.
+#: Long mixed strings are of the kind "key" by themselves and seeds; shorter ones need a reliable cue.
 KEY_VALUE, KEY_SEED = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{8,}+(?![@.][A-Za-z0-9])", r"^(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9_-]{24,}$"
 CUE = r"([\p{L}_][\p{L}\p{N}_-]*)\s*[:=#]\s*[\"'(]?$"
-CUE_CHARACTERS = 48
+CUE_CHARACTERS, CUE_WORDS = 96, 3
+#: Part of the uses of a cue's rarest word that must stand beside values; words used anywhere introduce nothing.
+CUE_SHARE = 0.05
+WORD_GAP = r"[^\p{L}\p{N}]+"
 #: Spans added by cues at most go to every task in this number; more are joined by a shuffle.
 BROADCAST_ROWS = 500_000
-SPAN = "array<struct<start:int,rank:int,end:int,value:string,before:string>>"
+SPAN = "array<struct<start:int,rank:int,end:int,value:string,before:string,after:string>>"
 
 
 def valid(kind: str, value: Column) -> Column:
@@ -38,7 +43,7 @@ def valid(kind: str, value: Column) -> Column:
 
 
 def matches(text: Column, pattern: str, kind: str, rank: int) -> Column:
-    """Valid matches with their places in code points and the characters before them.
+    """Valid matches with their places in code points and the characters on both sides.
 
     The text is split at the matches; a match starts after the lengths of all
     pieces and matches before it.
@@ -48,31 +53,53 @@ def matches(text: Column, pattern: str, kind: str, rank: int) -> Column:
             (a["at"] + F.length(p["gap"]) + F.length(p["value"])).alias("at"),
             F.when(valid(kind, p["value"]), F.array_append(a["found"], F.struct(
                 (a["at"] + F.length(p["gap"])).alias("start"), F.lit(rank).alias("rank"), (a["at"] + F.length(p["gap"]) + F.length(p["value"])).alias("end"),
-                p["value"].alias("value"), F.right(p["gap"], F.lit(CUE_CHARACTERS)).alias("before")))).otherwise(a["found"]).alias("found"))
-        pairs = F.zip_with(F.slice(gaps, 1, F.size(values)), values, lambda g, v: F.struct(g.alias("gap"), v.alias("value")))
-        return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("found")), step, lambda a: a["found"])
+                p["value"].alias("value"), F.right(p["gap"], F.lit(CUE_CHARACTERS)).alias("before"), p["after"].alias("after")))).otherwise(a["found"]).alias("found"))
+        after = F.transform(F.slice(gaps, 2, F.size(values)), lambda g: F.left(g, F.lit(CUE_CHARACTERS)))
+        parts = F.arrays_zip(F.slice(gaps, 1, F.size(values)).alias("gap"), values.alias("value"), after.alias("after"))
+        return F.aggregate(parts, F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("found")), step, lambda a: a["found"])
 
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     return let(found, lambda values: F.when(F.size(values) == 0, F.array().cast(SPAN)).otherwise(placed(values, F.split(text, pattern, -1))))
 
 
+def cues_of(before: Column, after: Column) -> Column:
+    """Cues of a value, each with its words; a word before a colon, equals or number sign needs no further proof and has none."""
+    cue = lambda name, words: F.struct(name.alias("cue"), words.alias("words"))
+    words = lambda text: F.array_remove(F.split(F.lower(text), WORD_GAP), "")
+    last = lambda w, n: F.slice(w, -n, n)
+    first = lambda w, n: F.slice(w, 1, n)
+    side = lambda text, cut, form: let(words(text), lambda w: F.filter(F.array(*(
+        cue(F.when(F.size(w) >= n, F.format_string(form, F.array_join(cut(w, n), " "))), cut(w, n)) for n in range(1, CUE_WORDS + 1))), lambda c: c["cue"].isNotNull()))
+    marked = F.lower(F.regexp_extract(before, CUE, 1))
+    return F.concat(side(before, last, "%s _"), side(after, first, "_ %s"), F.when(marked != "", F.array(cue(F.concat(marked, F.lit(" = _")), F.array().cast("array<string>")))).otherwise(F.array().cast("array<struct<cue:string,words:array<string>>>")))
+
+
+def telling_cues(cued: DataFrame, texts: DataFrame) -> DataFrame:
+    """Cues of ``cued`` (``cue``, ``words``, ``value``) that stand beside several values and not just anywhere in ``texts`` (``text``)."""
+    used = stored(cued.groupBy("cue").agg(F.count("*").alias("uses"), F.first("words").alias("words"), F.min("value").alias("low"), F.max("value").alias("high")).where("low <> high").drop("low", "high"), "cue-uses")
+    wanted = stored(used.select(F.explode("words").alias("word")).distinct(), "cue-words")
+    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
+    spread = texts.select(F.explode(F.split(F.lower("text"), WORD_GAP)).alias("word")).join(wanted, "word", "left_semi").groupBy("word").agg(F.count("*").alias("count"))
+    rarest = used.select("cue", "uses", F.explode("words").alias("word")).join(spread, "word").groupBy("cue", "uses").agg(F.min("count").alias("count"))
+    return rarest.where(F.col("uses") >= CUE_SHARE * F.col("count")).select("cue").unionAll(used.where(F.size("words") == 0).select("cue"))
+
+
 def reliable_cues(edges: DataFrame, *, rounds: int = 3, least: float = 0.5) -> DataFrame:
-    """Cues (``cue``, ``rank``) whose values are mostly entities of one kind.
+    """Cues (``cue``) whose values are mostly personal data.
 
-    ``edges`` has ``cue``, ``value``, and ``rank``: the seed's kind, or null for
-    a value that is none. Seeds count 1 and others begin with 0; each round
+    ``edges`` has ``cue``, ``value`` and ``seed``, whether the value is known
+    to be personal data. Seeds count 1 and others begin with 0; each round
     scores cues by the mean of their distinct values with one unknown value
-    added, and values by the mean of their cues.
+    added, and values by their best cue.
     """
-    kinds = edges.where("rank is not null").groupBy("cue", "rank").count().groupBy("cue").agg(F.max_by("rank", F.struct("count", -F.col("rank"))).alias("rank"))
-    edges = stored(edges.groupBy("cue", "value").agg(F.max(F.col("rank").isNotNull()).alias("seed")), "cue-values")
+    edges = stored(edges.groupBy("cue", "value").agg(F.max("seed").alias("seed")), "cue-values")
     scored = edges.withColumn("score", F.col("seed").cast("double"))
     for i in range(rounds):
         cues = stored(scored.groupBy("cue").agg((F.sum("score") / (F.count("*") + 1)).alias("trust")), "cue-scores")
         if i < rounds - 1:
-            values = stored(edges.join(cues, "cue").groupBy("value").agg(F.avg("trust").alias("trust")), "value-scores")
+            values = stored(edges.join(cues, "cue").groupBy("value").agg(F.max("trust").alias("trust")), "value-scores")
             scored = edges.join(values, "value").withColumn("score", F.when(F.col("seed"), 1.0).otherwise(F.col("trust")))
-    return cues.where(F.col("trust") >= least).join(kinds, "cue").select("cue", "rank")
+    return cues.where(F.col("trust") >= least).select("cue")
 
 
 def personal_data(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -81,7 +108,7 @@ def personal_data(docs: DataFrame, *, id_column: str = "doc_id", text_column: st
     Both are arrays of (start, rank, end) by start and rank, in code points
     with the end exclusive; ``rank`` counts the kinds of ``PATTERNS`` from 0,
     followed by ``key``. ``base`` has the patterns' valid matches, ``spans``
-    also what reliable cues introduce. A null or empty text has none. Rows with
+    also long keys and what reliable cues introduce, both as ``key``. A null or empty text has none. Rows with
     null or repeated ids are kept, as are all columns but those two.
     """
     docs = docs.drop("base", "spans")
@@ -90,18 +117,20 @@ def personal_data(docs: DataFrame, *, id_column: str = "doc_id", text_column: st
     kinds = {**PATTERNS, "key": KEY_VALUE}
     found = {kind: matches(text, pattern, kind, rank) for rank, (kind, pattern) in enumerate(kinds.items())}
     held = stored(docs.select(key.alias("_row"), F.concat(*(found[k] for k in PATTERNS)).alias("seeds"), found["key"].alias("others")), "personal-data")
-    seed = F.when(F.col("rank") < len(PATTERNS), F.col("rank")).when(F.col("value").rlike(KEY_SEED), F.col("rank"))
-    cued = held.select("_row", F.inline(F.concat("seeds", "others"))).withColumn("cue", F.lower(F.regexp_extract("before", CUE, 1))).where("cue <> ''")
-    cued = stored(cued.select("_row", "start", "rank", "end", "cue", F.lower("value").alias("value"), seed.alias("seed")), "cued-values")
-    cues = reliable_cues(cued.select("cue", "value", F.col("seed").alias("rank")))
-    new = cued.where(F.col("rank") == len(PATTERNS)).drop("rank").join(cues, "cue")
+    apart = F.filter("others", lambda s: ~F.exists("seeds", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+    values = held.select("_row", F.inline(F.concat("seeds", apart))).withColumn("seed", (F.col("rank") < len(PATTERNS)) | F.col("value").rlike(KEY_SEED))
+    values = stored(values.select("_row", "start", "rank", "end", F.lower("value").alias("value"), "seed", cues_of(F.col("before"), F.col("after")).alias("cues")), "cued-values")
+    cued = values.select("_row", "start", "rank", "end", "value", "seed", F.inline("cues"))
+    cued = stored(cued.join(telling_cues(cued, docs.select(text.alias("text"))), "cue", "left_semi").drop("words"), "telling-cues")
+    others = F.col("rank") == len(PATTERNS)
+    new = cued.where(others).join(reliable_cues(cued.select("cue", "value", "seed")), "cue", "left_semi").select("_row", "start", "rank", "end")
+    new = new.unionAll(values.where(others & F.col("seed")).select("_row", "start", "rank", "end"))
     new = stored(new.groupBy("_row").agg(F.collect_set(F.struct("start", "rank", "end")).alias("added")), "discovered-spans")
     new = F.broadcast(new) if new.count() <= BROADCAST_ROWS else new
     bare = lambda spans: F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end")))
     base = F.sort_array(bare(F.concat(*(found[k] for k in PATTERNS))))
     joined = docs.withColumn("_row", key).withColumn("base", base).join(new, "_row", "left")
-    inside = lambda s: F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    added = F.filter(F.coalesce("added", F.array().cast("array<struct<start:int,rank:int,end:int>>")), lambda s: ~inside(s))
+    added = F.coalesce("added", F.array().cast("array<struct<start:int,rank:int,end:int>>"))
     return joined.withColumn("spans", F.sort_array(F.concat("base", added))).drop("_row", "added")
 
 

@@ -163,6 +163,14 @@ def test_personal_data_places_and_cues(spark):
     assert (got[2].spans, got[2].text, got[3].spans, got[3].text) == ("", None, "", "")
 
 
+def test_identifiers_that_prose_introduces(spark):
+    """Numbers and keys are made up for the test."""
+    key = [hashlib.md5(bytes([i])).hexdigest() for i in range(12)]
+    texts = [f"{prose(20)} my passport number{' is' * (i % 2)} {k} and {prose(20)}" for i, k in enumerate(key)] + [f"{prose(5)} passport number AB1234567, {prose(5)}", f"my passport number is AB1234567 and {prose(9)}", f"{prose(9)} room2024b {prose(9)}"]
+    got = {r.doc_id: r for r in personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).select("doc_id", redacted(F.col("text"), F.col("spans")).alias("text")).collect()}
+    assert all("[key] and " in got[i].text for i in [*range(12), 13]) and " number [key], " in got[12].text and got[14].text == texts[14]
+
+
 def test_shards_hold_all_rows_in_equal_numbers(docs):
     got = shuffled_shards(docs.withColumn("slot", F.lit("old")), 8).collect()
     assert Counter((r.doc_id, r.text) for r in got) == Counter((r.doc_id, r.text) for r in docs.collect())
