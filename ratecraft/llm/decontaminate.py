@@ -8,13 +8,14 @@ their question and of their answer the document really contains.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecraft.llm.words import PUNCTUATION, find_words, shingle_hashes, slices
@@ -27,6 +28,11 @@ INDEX_PARTS = 16_384
 BLOCK_PARTS = 8
 SHINGLE_WORDS = 3
 K1, B = 1.2, 0.75
+#: Characters of scripts that put no spaces between words; each counts as a word.
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+#: What any of them lies in; most texts have none of it and stay as they are.
+WIDE = r"[\u0E00-\u1FFF\u3000-\x{10FFFF}]"
+WIDE_PUNCTUATION = "\u3000\u3001\u3002\u300c\u300d\uff01\uff08\uff09\uff0c\uff1a\uff1b\uff1f"
 
 
 @dataclass
@@ -49,13 +55,15 @@ class Index:
     item: np.ndarray
     questions: dict[int, tuple[int, np.ndarray]]
     answers: dict[int, tuple[int, np.ndarray]]
+    #: By number of words: hashes of whole short items in order, and the items.
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
 
     @property
     def blocks(self) -> int:
         return -(-len(self.item) // BLOCK_PARTS)
 
 
-def build_index(postings: pa.Table, texts: pa.Table) -> Index:
+def build_index(postings: pa.Table, texts: pa.Table, min_words: int) -> Index:
     """An index from (item, part, term, weight) rows and the items' questions and answers."""
     item, part, term, weight = (postings.column(x).to_numpy() for x in ("item", "part", "term", "weight"))
     parts, number = np.unique(np.stack([item, part], 1), axis=0, return_inverse=True)
@@ -77,8 +85,14 @@ def build_index(postings: pa.Table, texts: pa.Table) -> Index:
         words = {i: find_words(pa.array([t]), PUNCTUATION).hashes for i, t in zip(texts.column("item").to_pylist(), texts.column(name).to_pylist())}
         return {i: (n := min(len(w), SHINGLE_WORDS), np.unique(shingle_hashes(w, n))) for i, w in words.items()}
 
+    short = defaultdict(list)
+    for i, question, answer in zip(*(texts.column(c).to_pylist() for c in ("item", "question", "answer"))):
+        words = find_words(pa.array([f"{question} {answer}"]), PUNCTUATION).hashes
+        if 0 < len(words) < min_words:
+            short[len(words)].append((shingle_hashes(words, len(words))[0], i))
+    short = {n: (np.array([h for h, _ in sorted(of)], np.uint64), np.array([i for _, i in sorted(of)])) for n, of in short.items()}
     return Index(terms, first, number, weight, np.searchsorted(of[rare][starts], np.arange(len(terms) + 1)), number[rare][starts] // BLOCK_PARTS, highest,
-                 common, parts[:, 0], shingles("question"), shingles("answer"))
+                 common, parts[:, 0], shingles("question"), shingles("answer"), short)
 
 
 def _spread(first: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -124,6 +138,19 @@ def search(index: Index, words: np.ndarray, first: np.ndarray, threshold: float)
     return found
 
 
+def search_short(index: Index, words: np.ndarray, first: np.ndarray) -> set[tuple[int, int]]:
+    """(text, item) for every short item whose words stand in the text one after another."""
+    text, found = np.repeat(np.arange(len(first) - 1), np.diff(first)), set()
+    for n, (hashes, items) in index.short.items():
+        if len(words) < n:
+            continue
+        runs = shingle_hashes(words, n)
+        begin, end = np.searchsorted(hashes, runs), np.searchsorted(hashes, runs, "right")
+        for k in np.flatnonzero((end > begin) & (text[: len(runs)] == text[n - 1 :])):
+            found |= {(int(text[k]), int(i)) for i in items[begin[k] : end[k]]}
+    return found
+
+
 def _share(wanted: tuple[int, np.ndarray], words: np.ndarray) -> float:
     """Share of the wanted shingles that a text of these words contains; of none, all."""
     length, shingles = wanted
@@ -138,6 +165,7 @@ def _find(batches: Iterator[pa.RecordBatch], index, threshold: float, question_s
             question, answer = _share(index.value.questions[item], own), _share(index.value.answers[item], own)
             if question >= question_share and answer >= answer_share:
                 rows.append((batch.column("id")[text].as_py(), item, question, answer))
+        rows += [(batch.column("id")[text].as_py(), item, 1.0, 1.0) for text, item in sorted(search_short(index.value, words.hashes, words.first))]
         columns = list(zip(*rows)) or [[]] * 4
         yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.float64()), pa.array(columns[3], pa.float64())],
                                          ["id", "item", "question", "answer"])
@@ -156,6 +184,12 @@ def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*rows)], ["item", "part", "term", "count", "size"])
 
 
+def spaced(text: Column) -> Column:
+    """Small letters, with spaces around each character of a script that has none between words."""
+    small = F.lower(text)
+    return F.when(text.rlike(WIDE), F.regexp_replace(F.translate(small, WIDE_PUNCTUATION, " " * len(WIDE_PUNCTUATION)), UNSPACED, " $1 ")).otherwise(small)
+
+
 def contaminated(docs: DataFrame, items: DataFrame, *, threshold: float = 0.6, question_share: float = 0.6, answer_share: float = 0.5, min_words: int = 8) -> DataFrame:
     """Documents that contain benchmark items, a row for each document and item.
 
@@ -168,28 +202,28 @@ def contaminated(docs: DataFrame, items: DataFrame, *, threshold: float = 0.6, q
 
     Returns ``doc_id``, ``item_id``, ``question_share`` and ``answer_share``.
     Null and empty texts contain nothing. Items of fewer than ``min_words``
-    words could be found by chance and are left out, as are rows with a null
-    id. Of several items with one id, a row is kept for the first question in
+    words count as contained where all their words stand in a document one
+    after another. Items without words or with a null id are left out. Of several items with one id, a row is kept for the first question in
     text order. Other columns are ignored.
     """
     spark = docs.sparkSession
-    source = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id"), F.lower("text").alias("text"))
+    source = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id"), spaced(F.col("text")).alias("text"))
     items = items.where("item_id is not null").groupBy(F.col("item_id").cast("long").alias("item")).agg(
-        F.min(F.struct(F.coalesce("question", F.lit("")).alias("question"), F.coalesce("answer", F.lit("")).alias("answer"))).alias("of")).select("item", "of.*")
-    terms = items.select("item", F.lower(F.concat_ws(" ", "question", "answer")).alias("text")).mapInArrow(_terms, "item long, part long, term long, count long, size long")
+        F.min(F.struct(F.coalesce("question", F.lit("")).alias("question"), F.coalesce("answer", F.lit("")).alias("answer"))).alias("of")).select("item", spaced(F.col("of.question")).alias("question"), spaced(F.col("of.answer")).alias("answer"))
+    terms = items.select("item", F.concat_ws(" ", "question", "answer").alias("text")).mapInArrow(_terms, "item long, part long, term long, count long, size long")
     terms = terms.withColumn("whole", F.sum("count").over(Window.partitionBy("item"))).where(F.col("whole") >= min_words)
     parts = terms.select("item", "part", "size").distinct().agg(F.count("*"), F.avg("size")).first()
-    if not parts[0]:
+    if not parts[0] and items.isEmpty():
         return spark.createDataFrame([], "doc_id long, item_id long, question_share double, answer_share double")
     spread = terms.groupBy("term").agg(F.count("*").alias("df"))
     idf = F.log(1 + (parts[0] - F.col("df") + 0.5) / (F.col("df") + 0.5))
     weight = idf * F.col("count") * (K1 + 1) / (F.col("count") + K1 * (1 - B + B * F.col("size") / parts[1]))
-    indexes = -(-parts[0] // INDEX_PARTS)
+    indexes = max(1, -(-parts[0] // INDEX_PARTS))
     postings = terms.join(spread, "term").withColumn("weight", weight).withColumn("weight", F.col("weight") / F.sum("weight").over(Window.partitionBy("item", "part")))
     mine = lambda df, i: df.where(F.pmod(F.xxhash64("item"), F.lit(indexes)) == i)
     found = []
     for i in range(indexes):
-        index = build_index(mine(postings, i).select("item", "part", "term", "weight").toArrow(), mine(items, i).select("item", F.lower("question").alias("question"), F.lower("answer").alias("answer")).toArrow())
+        index = build_index(mine(postings, i).select("item", "part", "term", "weight").toArrow(), mine(items, i).toArrow(), min_words)
         shared = spark.sparkContext.broadcast(index)
         found.append(source.mapInArrow(partial(_find, index=shared, threshold=threshold, question_share=question_share, answer_share=answer_share),
                                        "id long, item long, question double, answer double"))

@@ -29,16 +29,14 @@ def document_copies(spark: SparkSession, root: str) -> DataFrame:
     return near_copies(table(spark, root, "documents"), words=3, percent=90)
 
 
-def split_items(benchmark: DataFrame) -> DataFrame:
-    """Benchmark texts as items: the last sentence is the answer, what precedes it the question."""
-    whole = F.trim("text")
-    answer = F.regexp_extract(whole, r"(?s)[.!?]\s+([^.!?]+[.!?]*)$", 1)
-    return benchmark.select("item_id", F.expr("trim(text)").substr(F.lit(1), F.length(whole) - F.length(answer)).alias("question"), answer.alias("answer"))
+def passage_items(benchmark: DataFrame) -> DataFrame:
+    """Benchmark texts as items without an answer of their own."""
+    return benchmark.select("item_id", F.col("text").alias("question"), F.lit(None).cast("string").alias("answer"))
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that contain items of the benchmark table."""
-    return contaminated(table(spark, root, "documents"), split_items(table(spark, root, "benchmark")))
+    return contaminated(table(spark, root, "documents"), passage_items(table(spark, root, "benchmark")))
 
 
 def training_sequences(spark: SparkSession, root: str) -> DataFrame:

@@ -123,6 +123,15 @@ def test_benchmark_items_are_found_wherever_they_stand(spark):
     assert contaminated(docs, items.limit(0)).count() == 0
 
 
+def test_passages_without_their_end_and_short_items_are_found(spark):
+    first, last, chinese = prose(30), prose(5), "\u5929\u5730\u7384\u9ec4\u5b87\u5b99\u6d2a\u8352\u65e5\u6708\u76c8\u6603"
+    items = jobs.passage_items(spark.createDataFrame([(1, f"{first}. {last}."), (2, "Who painted it?"), (3, chinese)], "item_id long, text string"))
+    texts = [f"{prose(50)} {first}. {prose(50)}", f"{prose(9)} who painted it, {prose(9)}", f"\u6625{chinese}\u79cb", "who painted", "painted it who"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {tuple(r)[:2] for r in contaminated(docs, items).collect()} == {(0, 1), (1, 2), (2, 3)}
+    assert {tuple(r)[:2] for r in contaminated(docs, items.where("item_id = 2")).collect()} == {(1, 2)}
+
+
 def test_packing_returns_every_token_once(docs):
     from tokenizers import Tokenizer
 
