@@ -66,15 +66,16 @@ def counts(docs: DataFrame, text_column: str = "text") -> DataFrame:
     if "lang" not in docs.columns:
         docs = docs.withColumn("lang", F.lit(None).cast("string"))
     text = F.coalesce(F.col(text_column), F.lit(""))
-    common = sorted({w for words in COMMON_WORDS.values() for w in words})
     solid = text
     for space in " \t\n\x0b\f\r":
         solid = F.replace(solid, F.lit(space), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
 
     def measured(words):
-        frequent = F.filter(words, lambda w: w.isin(common))
-        histogram = let(frequent, lambda held: F.transform(F.array(*map(F.lit, common)), lambda w: F.size(held) - F.size(F.array_remove(held, w))))
+        every = sorted({w for common in COMMON_WORDS.values() for w in common})
+        held = F.filter(words, lambda w: w.isin(every))
+        within = lambda held, common: F.size(F.filter(held, lambda w: w.isin(common)))
+        histogram = let(held, lambda held: F.array(*(within(held, common) for common in COMMON_WORDS.values())))
         return F.struct(F.size(words).cast("long").alias("n_words"), repeated_words(words).alias("n_repeat_words"), histogram.alias("common"))
 
     classes = F.array(*(F.regexp_count(text, F.lit(p)) for p in CLASSES.values()))
@@ -98,34 +99,41 @@ def divergence(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, x: a + x), F.lit(0.0)))
 
 
-def language_references(counted: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
-    """Mean character-class and common-word shares of the texts of each known language."""
+def two_classes(part: Column) -> Column:
+    """A share and what is left of the whole."""
+    return F.array(part, 1 - part)
+
+
+def language_references(counted: DataFrame) -> dict[str, tuple[list[float], float]]:
+    """Mean character-class shares, and mean share of the language's common words, of the texts of each known language."""
     own = counted.where(F.col("lang").isin(list(COMMON_WORDS)) & (F.col("n_words") > 0))
-    own = own.select("lang", shares(F.col("classes"), F.col("word_chars")).alias("x"), shares(F.col("common"), F.col("n_words")).alias("y"))
-    sizes = len(CLASSES) + 2, len({w for words in COMMON_WORDS.values() for w in words}) + 1
-    means = own.groupBy("lang").agg(*(F.array(*(F.avg(F.col(c)[i]) for i in range(n))).alias(c) for c, n in zip("xy", sizes)))
+    place = F.array_position(F.array(*map(F.lit, COMMON_WORDS)), F.col("lang")).cast("int")
+    own = own.select("lang", shares(F.col("classes"), F.col("word_chars")).alias("x"), (F.get("common", place - 1) / F.col("n_words")).alias("y"))
+    means = own.groupBy("lang").agg(F.array(*(F.avg(F.col("x")[i]) for i in range(len(CLASSES) + 2))).alias("x"), F.avg("y").alias("y"))
     return {r.lang: (r.x, r.y) for r in means.collect()}
 
 
-def judged(counted: DataFrame, *, min_words: int = 50, most_repeated: int = 50, guard_words: int = 80, most_characters: float = 0.32, most_words: float = 0.75) -> DataFrame:
+def judged(counted: DataFrame, *, min_words: int = 50, most_repeated: int = 50, guard_words: int = 80, most_characters: float = 0.32, most_words: float = 0.2) -> DataFrame:
     """Adds a verdict to every row of ``counts``, which are read twice and so best written first.
 
     ``base_failed``: the text has fewer than ``min_words`` words, or more than
     ``most_repeated`` per cent of them lie in repeated runs of three words.
     ``kept``: it has not, and the Jensen-Shannon distance to the nearest
     language is at most ``most_characters`` for character classes and
-    ``most_words`` for common words. Texts of fewer than ``guard_words`` words
+    ``most_words`` for the share of its common words; ordinary texts are within
+    0.15 and texts without common words at 0.3 or more. Texts of fewer than ``guard_words`` words
     have too few of either to be judged by distance.
 
     The languages' references are means over all texts whose ``lang`` is
     known. Without such texts no distance is judged.
     """
     references = language_references(counted)
-    nearest = lambda own, i: F.array_min(F.array(*(divergence(own, F.lit(r[i])) for r in references.values()))) if references else F.lit(0.0)
+    nearest = lambda distances: F.array_min(F.array(*distances)) if references else F.lit(0.0)
+    part = lambda lang: F.col("common")[list(COMMON_WORDS).index(lang)] / F.greatest("n_words", F.lit(1))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     distant = (F.col("character_distance") > most_characters) | (F.col("word_distance") > most_words)
-    return (counted.withColumn("character_distance", let(shares(F.col("classes"), F.col("word_chars")), lambda x: nearest(x, 0)))
-            .withColumn("word_distance", let(shares(F.col("common"), F.col("n_words")), lambda x: nearest(x, 1)))
+    return (counted.withColumn("character_distance", let(shares(F.col("classes"), F.col("word_chars")), lambda x: nearest(divergence(x, F.lit(r[0])) for r in references.values())))
+            .withColumn("word_distance", nearest(divergence(two_classes(part(lang)), F.lit([r[1], 1 - r[1]])) for lang, r in references.items()))
             .withColumn("base_failed", failed).withColumn("kept", ~failed & ((F.col("n_words") < guard_words) | ~distant)).drop("common", "classes"))
 
 

@@ -162,6 +162,14 @@ def test_quality_counts_equal_plain_python(spark, docs):
         assert r.base_failed == (r.n_words < 50 or 2 * r.n_repeat_words > r.n_words) and not (r.kept and r.base_failed)
 
 
+def test_texts_without_common_words_are_dropped(spark):
+    """Ordinary texts have a common word in five or six; the last text (made up, like the others) has none."""
+    text = lambda n, share: " ".join(str(RANDOM.choice(["the", "of", "and", "to"])) if i < share * n else f"{RANDOM.choice(WORDS)}{chr(97 + i % 26)}x" for i in RANDOM.permutation(n))
+    rows = [(i, text(100, 0.1 + i / 200), "en") for i in range(30)] + [(30, text(100, 0), None)]
+    got = {r.doc_id: r.kept for r in judged(counts(spark.createDataFrame(rows, "doc_id long, text string, lang string"))).collect()}
+    assert got == {i: i < 30 for i in range(31)}
+
+
 def test_personal_data_places_and_cues(spark):
     odd = "é a@b@c.de_f@g.org 1.2.3.4.5.6.7.8 999.1.1.1 +1 (017) 555-7713- x 4111 1111 1111 1111 x 12345678901234567890 " + "9" * 50_000
     keys = [f'Token = "{hashlib.md5(bytes([i])).hexdigest()}"' for i in range(9)]
