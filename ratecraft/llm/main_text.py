@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 #: Pages that train the model at most.
 TRAINING_PAGES = 600
-UNSEEN = re.compile(r"(?is)<!--.*?(?:-->|$)|<(script|style|noscript|template|title|textarea|svg|select|button)\b[^>]*>.*?(?:</\1\s*>|$)")
+UNSEEN = re.compile(r"(?is)<!--.*?(?:-->|$)|<(script|style|title|textarea)\b[^>]*>.*?(?:</\1\s*>|$)")
+#: Parts that hold no main text; one that is never closed does not reach over the rest of the page.
+ASIDE = re.compile(r"(?i)<(/?)(noscript|template|svg|select|button)\b[^>]*>")
 TAG = re.compile(r"(</?[a-zA-Z!?][^<>]*>)")
 NAME = re.compile(r"</?([a-zA-Z][a-zA-Z0-9-]*)")
 MARKS = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
@@ -32,6 +34,24 @@ PRIOR = {
 }
 
 
+def seen(page: str) -> str:
+    """The page without comments, scripts and other parts that hold no main text."""
+    page, opened, parts, at = UNSEEN.sub(" ", page), defaultdict(list), [], 0
+    closed = []
+    for tag in ASIDE.finditer(page):
+        name = tag[2].lower()
+        if not tag[1]:
+            if not tag[0].endswith("/>"):
+                opened[name].append(tag.start())
+        elif opened[name]:
+            closed.append((opened[name].pop(), tag.end()))
+    for start, end in sorted(closed):
+        if start >= at:
+            parts += [page[at:start], " "]
+        at = max(at, end)
+    return "".join(parts) + page[at:]
+
+
 def blocks(page: str) -> list[tuple[str, list[str], float]]:
     """(text, words of the tags above it, share of it in links) for each text block of a page, in page order."""
     found, stack, text, linked = [], [], [], 0
@@ -44,7 +64,7 @@ def blocks(page: str) -> list[tuple[str, list[str], float]]:
             found.append((plain, [w for _, words in stack for w in words], min(1.0, linked / max(1, len(raw)))))
         text, linked = [], 0
 
-    for i, part in enumerate(TAG.split(UNSEEN.sub(" ", page))):
+    for i, part in enumerate(TAG.split(seen(page))):
         if not i % 2:
             if part:
                 text.append(part)

@@ -222,6 +222,11 @@ def test_main_text_of_pages_without_article_marks(spark):
     assert got[2] == got[3] == "" and got[1].split("\n") == [b[0] for b in blocks(plain)][1:4] and got[1].endswith("A & b c.")
 
 
+def test_unclosed_and_self_closed_parts_do_not_hide_the_page():
+    for odd in ("<svg width=1 />", "<button>", "<svg/><select>", "<template><svg/>"):
+        assert [b[0] for b in blocks(f"{odd}<p>One.</p><button>Press</button><svg><svg>a</svg>b</svg><p>Two.</p>")] == ["One.", "Two."]
+
+
 def test_network_beats_word_frequencies_and_finds_odd_texts(spark):
     cycle = " ".join(WORDS[i % 7] for i in range(3000))
     texts = [cycle] * 40 + [" ".join(RANDOM.permutation(cycle.split()[:300])), None, ""]
