@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.llm.decontaminate import contaminated
+from ratecraft.llm.hard_negatives import hard_negatives
 from ratecraft.llm.language_model import pseudo_likelihoods
 from ratecraft.llm.main_text import labelled_pages, main_texts, train
 from ratecraft.llm.near_copies import near_copies
 from ratecraft.llm.packing import packed_sequences
 from ratecraft.llm.personal_data import PATTERNS, listed, personal_data
+from ratecraft.llm.piece_tokens import coded_texts
 from ratecraft.llm.quality import counts, judged
 from ratecraft.llm.sharding import shuffled_shards
 from ratecraft.llm.storage import stored
+from ratecraft.llm.token_alignment import aligned_tokens, with_link_counts
 from ratecraft.llm.url_filter import host_of, listed_urls, path_of, rule_of
 
 
@@ -88,3 +91,26 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     """Masked pseudo-likelihood of every document under a network trained on all of them."""
     return pseudo_likelihoods(table(spark, root, "documents"))
+
+
+def embedding_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding, where every seventh one has the next label."""
+    vectors = table(spark, root, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(vectors.withColumn("label", label), F.col("vec_id") % 100 == 0)
+
+
+def document_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Number and digest of every document's sentencepiece ids, and the digest of the text that they decode to."""
+    coded = coded_texts(table(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"), "agrees")
+
+
+def document_alignments(spark: SparkSession, root: str) -> DataFrame:
+    """How a byte-level and a sentencepiece tokenizer cut every document alike, with corpus-wide counts of linked ids."""
+    byte_tokenizer, piece_model = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = aligned_tokens(table(spark, root, "documents"), byte_tokenizer, piece_model)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    counted = with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
