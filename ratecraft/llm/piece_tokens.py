@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import codecs
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache, partial
 from heapq import heapify, heappop, heappush
 from itertools import chain, groupby
@@ -30,6 +30,22 @@ KNOWN_WORDS, KNOWN_LENGTH = 500_000, 64
 codecs.register_error("each-byte", lambda error: ("�", error.start + 1))
 
 
+class KnownWords(dict):
+    """Ids of short words, which are merged when first asked for."""
+
+    def __init__(self, merge: Callable[[str], tuple[int, ...]]):
+        super().__init__()
+        self.merge = merge
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        ids = self.merge(word)
+        if len(word) <= KNOWN_LENGTH:
+            if len(self) >= KNOWN_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class PieceVocabulary:
     """A sentencepiece model of the merge type with a piece for every byte."""
 
@@ -56,7 +72,7 @@ class PieceVocabulary:
         self.spaced = {i for i in plain if pieces[i].startswith(SPACE_MARK)} if self.library.normalize("a").startswith(SPACE_MARK) else set()
         crossing = re.compile(f"[^{SPACE_MARK}]{SPACE_MARK}")
         self.words = re.compile(".+" if any(map(crossing.search, self.ids)) else f"{SPACE_MARK}*[^{SPACE_MARK}]+|{SPACE_MARK}+", re.DOTALL)
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known = KnownWords(self.merged)
 
     def merged(self, word: str) -> tuple[int, ...]:
         """Ids of one word after all merges."""
@@ -80,20 +96,9 @@ class PieceVocabulary:
             ids += (self.ids[part],) if part in self.ids else [self.byte_ids[byte] for byte in part.encode()]
         return tuple(ids)
 
-    def word_ids(self, word: str) -> tuple[int, ...]:
-        """Ids of one word whose spaces are marks; remembers short words."""
-        ids = self.known.get(word)
-        if ids is None:
-            ids = self.merged(word)
-            if len(word) <= KNOWN_LENGTH:
-                if len(self.known) >= KNOWN_WORDS:
-                    self.known.clear()
-                self.known[word] = ids
-        return ids
-
     def encode(self, text: str) -> list[int]:
         """Ids of a text, without begin and end ids."""
-        return list(chain.from_iterable(map(self.word_ids, self.words.findall(self.library.normalize(text)))))
+        return list(chain.from_iterable(map(self.known.__getitem__, self.words.findall(self.library.normalize(text)))))
 
     def decode(self, ids: list[int]) -> str:
         """Text of any ids; bytes that form no character become U+FFFD each, and the space that encoding put first goes."""

@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from functools import cache, partial
-from itertools import accumulate, chain, product
+from itertools import accumulate, chain, count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -32,21 +32,13 @@ WORD_START = re.compile(r" (?<=[\w!-/:-@\[-`{-~] )")
 SIDE = 1 << 32
 
 
-def aligned_groups(a: Sequence[int], b: Sequence[int], a_sizes: list[int], b_sizes: list[int]) -> tuple[list[tuple[Sequence[int], Sequence[int]]], list[tuple[int, int]]]:
-    """Groups of both sides' ids between common ends, and the pairs of ids that end together.
+def common_cuts(a_sizes: Iterable[int], b_sizes: Iterable[int]) -> list[tuple[int, int]]:
+    """How many tokens of each side lie before every byte at which both sides end a token.
 
-    The sizes are the tokens' bytes and have equal sums. A token of no bytes
-    belongs to the group that ends with it.
+    The sizes are the tokens' bytes, at least one each, and have equal sums.
     """
-    a_ends, b_ends = list(accumulate(a_sizes)), list(accumulate(b_sizes))
-    a_index, b_index = ({end: i for i, end in enumerate(ends, 1)} for ends in (a_ends, b_ends))
-    groups, links, i, j = [], [], 0, 0
-    for end in sorted(a_index.keys() & b_index.keys()):
-        upto_a, upto_b = a_index[end], b_index[end]
-        groups.append((a[i:upto_a], b[j:upto_b]))
-        links += product((x for x, e in zip(a[i:upto_a], a_ends[i:upto_a]) if e == end), (y for y, e in zip(b[j:upto_b], b_ends[j:upto_b]) if e == end))
-        i, j = upto_a, upto_b
-    return groups, links
+    a_index, b_index = dict(zip(accumulate(a_sizes), count(1))), dict(zip(accumulate(b_sizes), count(1)))
+    return [(a_index[end], b_index[end]) for end in sorted(a_index.keys() & b_index.keys())]
 
 
 def byte_characters() -> dict[str, int]:
@@ -70,15 +62,17 @@ class WordAligner:
         self.known: dict[str, tuple | None] = {}
         self.characters = 0
 
-    def aligned(self, word: str, a: list[int]) -> tuple | None:
-        """The alignment of a word with the space before it, or None where either side does not spell it."""
-        b = self.pieces.word_ids(word.replace(" ", SPACE_MARK))
+    def aligned(self, text: bytes, a: list[int], b: list[int]) -> tuple | None:
+        """The alignment of both sides' ids of a text, or None where either side does not spell it."""
         a_bytes, b_bytes = [self.surface[i] for i in a], [self.pieces.surface[i] for i in b]
-        if not b"".join(a_bytes) == b"".join(b_bytes) == word.encode():
+        if not b"".join(a_bytes) == b"".join(b_bytes) == text:
             return None
-        groups, links = aligned_groups(a, b, list(map(len, a_bytes)), list(map(len, b_bytes)))
-        written = ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups)
-        return len(a), len(b), len(groups), written, [x * SIDE + y for x, y in links]
+        a_names, b_names, groups, links, i, j = list(map(str, a)), list(map(str, b)), [], [], 0, 0
+        for upto_a, upto_b in common_cuts(map(len, a_bytes), map(len, b_bytes)):
+            groups.append(f"{','.join(a_names[i:upto_a])}|{','.join(b_names[j:upto_b])}")
+            links.append(a[upto_a - 1] * SIDE + b[upto_b - 1])
+            i, j = upto_a, upto_b
+        return len(a), len(b), len(groups), ";".join(groups), links
 
     def learn(self, words: set[str]) -> None:
         """Aligns the words that are not known yet."""
@@ -88,8 +82,10 @@ class WordAligner:
         new = [word for word in words if word not in self.known]
         self.characters += sum(map(len, new))
         spaced = [f" {word}" for word in new]
-        for word, text, tokens in zip(new, spaced, self.tokenizer.encode_batch_fast(spaced, add_special_tokens=False)):
-            self.known[word] = self.aligned(text, tokens.ids)
+        a = [tokens.ids for tokens in self.tokenizer.encode_batch_fast(spaced, add_special_tokens=False)]
+        b = self.pieces.library.encode(new, num_threads=1)  # which puts the space before each word
+        for word, text, a_ids, b_ids in zip(new, spaced, a, b):
+            self.known[word] = self.aligned(text.encode(), a_ids, b_ids or self.pieces.known[SPACE_MARK])
 
 
 @cache

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ratecraft.llm import hard_negatives as mining
 from ratecraft.llm import jobs, token_alignment
 from ratecraft.llm.piece_tokens import coded_texts, piece_vocabulary
-from ratecraft.llm.token_alignment import WordAligner, aligned_groups
+from ratecraft.llm.token_alignment import WordAligner, common_cuts
 
 RANDOM = random.Random(8)
 ALPHABET = [*"   \n\tabcdetheinER012.,<>/'", "é", "漢", "ش", "​", "\xa0", "　", "\x85", "👩", "\0", " the", "tion", "'s"]
@@ -61,10 +61,8 @@ def test_empty_tables(spark, pieces, byte_tokens):
     assert not token_alignment.with_link_counts(token_alignment.aligned_tokens(none, byte_tokens, pieces)).collect()
 
 
-def test_tokens_without_bytes_join_the_group_that_ends_with_them():
-    groups, links = aligned_groups([1, 2, 3], [7, 8], [2, 0, 1], [2, 1])
-    assert groups == [([1, 2], [7]), ([3], [8])]
-    assert links == [(1, 7), (2, 7), (3, 8)]
+def test_groups_end_where_both_sides_do():
+    assert common_cuts([1, 1, 1, 2], [2, 1, 1, 1]) == [(2, 1), (3, 2), (4, 4)]
 
 
 @pytest.mark.parametrize("common", [1_000_000, 5])
