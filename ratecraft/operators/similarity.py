@@ -13,8 +13,8 @@ Plan shape, chosen for skewed data:
   aggregate is a streaming, mergeable update, so the norm is computed in one
   pass without the cancellation of ``sum(r^2) - sum(r)^2 / n``.
 * Normalising joins each rating to its item's moments (one row per item):
-  broadcast when the measured size allows, else a sort-merge join that
-  adaptive execution splits for a hot item.
+  broadcast when the measured size allows, else a sort-merge join with the
+  stored moments, which adaptive execution splits for a hot item.
 * Pair generation is a self-join on the user.  Its work is quadratic in the
   items of one user, so users with many items are split into blocks by a hash
   of the item and each pair of blocks becomes its own join key; a pair is
@@ -28,6 +28,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratecraft.session import write_once
+
 # Largest number of a user's items handled by one join key.  A user with more
 # items is split into ceil(n / DEFAULT_BLOCK_ITEMS) blocks, so one task
 # compares at most about DEFAULT_BLOCK_ITEMS^2 item pairs of that user.
@@ -52,8 +54,12 @@ def item_moments(ratings: DataFrame, item: str = "song_id", value: str = "rating
 
 def normalize(ratings: DataFrame, user: str = "user_id", item: str = "song_id",
               value: str = "rating") -> DataFrame:
-    """``(user, item, z)``: ratings centred and scaled to unit length per item."""
-    m = item_moments(ratings, item, value)
+    """``(user, item, z)``: ratings centred and scaled to unit length per item.
+
+    The moments are stored first: adaptive execution splits a hot item's join
+    only where the other side is not an aggregate on the join key.
+    """
+    m = write_once(item_moments(ratings, item, value), "item-moments")
     z = F.when(F.col("norm") > 0,
                (F.col(value) - F.col("mean_rating")) / F.col("norm")).otherwise(F.lit(0.0))
     return ratings.join(m, item).select(user, item, z.alias("z"))
@@ -101,7 +107,7 @@ def co_rated_pairs(norm: DataFrame, user: str = "user_id", item: str = "song_id"
     side.  Only users with two or more items take part; users with more than
     ``block_items`` items are split as in :func:`salted_user_join`.
     """
-    counts = items_per_user(norm, user, min_items=2, name="_n")
+    counts = write_once(items_per_user(norm, user, min_items=2, name="_n"), "item-counts")
     a, b = f"{item}_a", f"{item}_b"
     left = norm.select(F.col(user), F.col(item).alias(a), F.col(value).alias(f"{value}_a"), *carry)
     right = norm.select(F.col(user), F.col(item).alias(b), F.col(value).alias(f"{value}_b"))
@@ -157,7 +163,8 @@ def first_pair_per_user(norm: DataFrame, user: str = "user_id", item: str = "son
                     F.col("_a.v").alias(f"{value}_a"), F.col("_b.v").alias(f"{value}_b"))
 
 
-def top_partners(sim: DataFrame, item: str = "song_id", k: int = 10) -> DataFrame:
+def top_partners(sim: DataFrame, item: str = "song_id", k: int = 10,
+                 decimals: int = RANK_DECIMALS) -> DataFrame:
     """For each item its ``k`` most similar partners, ties to the smaller partner id.
 
     Each pair serves both items.  ``row_number() <= k`` is planned with a
@@ -165,12 +172,11 @@ def top_partners(sim: DataFrame, item: str = "song_id", k: int = 10) -> DataFram
     everything still sends at most ``k`` rows per task.
     """
     a, b = f"{item}_a", f"{item}_b"
-    both = (sim.select(F.col(a).alias(item), F.col(b).alias("other"), "similarity", "n_users")
-               .unionByName(sim.select(F.col(b).alias(item), F.col(a).alias("other"), "similarity", "n_users")))
-    # Rank on the similarity rounded to RANK_DECIMALS places, so that pairs whose
-    # similarities are equal up to floating-point summation order tie, and the
-    # tie goes to the smaller partner id.
-    w = Window.partitionBy(item).orderBy(F.round("similarity", RANK_DECIMALS).desc(), F.col("other").asc())
+    sides = [F.struct(F.col(one).alias(item), F.col(two).alias("other")) for one, two in ((a, b), (b, a))]
+    both = sim.select("similarity", "n_users", F.inline(F.array(*sides)))
+    # Rank on the rounded similarity, so that pairs whose similarities are equal up to
+    # floating-point summation order tie, and the tie goes to the smaller partner id.
+    w = Window.partitionBy(item).orderBy(F.round("similarity", decimals).desc(), F.col("other").asc())
     return (both.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
                 .select(item, F.col("rank").cast("int").alias("rank"), F.col("other").alias(f"other_{item}"),
                         "similarity", "n_users"))

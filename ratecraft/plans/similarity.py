@@ -6,9 +6,12 @@ and song, see :mod:`ratecraft.operators.current`).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratecraft.operators import recommend as R
 from ratecraft.operators import similarity as S
 from ratecraft.operators.current import best_rating_per_key, current_ratings
 from ratecraft.session import materialize
@@ -202,6 +205,63 @@ SELECT song_id, rank::INTEGER AS rank, other_song_id, similarity, n_users FROM r
 """
 
 
+def song_recommendations(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Up to ``k`` songs for each listener that they have not rated, best first."""
+    return R.recommend(_current_once(spark, root), k=k)
+
+
+SONG_RECOMMENDATIONS_SQL = f"""
+WITH cur AS MATERIALIZED ({CURRENT_SONG_RATINGS_SQL}),
+s AS MATERIALIZED ({SONG_ITEM_SIMILARITY_SQL}),
+b AS (SELECT song_a AS i, song_b AS j, similarity FROM s UNION ALL SELECT song_b, song_a, similarity FROM s),
+near AS (SELECT * FROM b WHERE round(similarity, 9) > 0
+         QUALIFY row_number() OVER (PARTITION BY i ORDER BY round(similarity, 9) DESC, j) <= 10),
+m AS (SELECT song_id, avg(rating) AS mu FROM cur GROUP BY song_id),
+score AS (SELECT c.user_id, near.j AS song_id, sum(near.similarity * (c.rating - m.mu)) AS score
+          FROM cur c JOIN m USING (song_id) JOIN near ON near.i = c.song_id GROUP BY c.user_id, near.j),
+unrated AS (SELECT * FROM score ANTI JOIN cur USING (user_id, song_id) WHERE round(score, 9) > 0)
+SELECT user_id, (row_number() OVER w)::INTEGER AS rank, song_id, score FROM unrated
+WINDOW w AS (PARTITION BY user_id ORDER BY round(score, 9) DESC, song_id) QUALIFY row_number() OVER w <= 10
+"""
+
+# Ratings from here on test what earlier ones predict.
+TEST_FROM = dt.datetime(2026, 6, 1)
+
+
+def song_rating_prediction_error(spark: SparkSession, root: str, test_from: dt.datetime = TEST_FROM) -> DataFrame:
+    """How far predictions from earlier ratings are from the ratings since ``test_from``, beside those of the songs' means."""
+    dated = read_table(spark, root, "song_ratings").where(F.col("rated_at").isNotNull())
+    later = F.col("rated_at") >= F.lit(test_from).cast("timestamp_ntz")
+    train, test = (materialize(current_ratings(dated.where(part)).drop("rated_at")) for part in (~later, later))
+    error = R.predict_ratings(train, test).agg(
+        F.count(F.lit(1)).alias("n_predicted"),
+        R.root_mean_square(F.col("predicted") - F.col("rating")).alias("rmse"),
+        R.root_mean_square(F.col("mean_rating") - F.col("rating")).alias("rmse_mean"))
+    return error.select(F.lit(test.count()).cast("long").alias("n_test"), "n_predicted", "rmse", "rmse_mean")
+
+
+SONG_RATING_PREDICTION_ERROR_SQL = """
+WITH cur AS MATERIALIZED (
+  SELECT user_id, song_id, rating, rated_at >= TIMESTAMP '2026-06-01' AS later FROM song_ratings
+  WHERE rating <> 0 AND rated_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY user_id, song_id, later ORDER BY rated_at DESC, logged_at DESC, rating DESC) = 1),
+train AS (SELECT *, rating - avg(rating) OVER (PARTITION BY song_id) AS d FROM cur WHERE NOT later),
+test AS (SELECT * FROM cur WHERE later),
+m AS (SELECT song_id, avg(rating) AS mu, sqrt(sum(d * d)) AS s FROM train GROUP BY song_id),
+sim AS (SELECT a.song_id AS i, b.song_id AS j, sum(a.d * b.d) / (any_value(ma.s) * any_value(mb.s)) AS sim
+        FROM train a JOIN train b ON a.user_id = b.user_id AND a.song_id <> b.song_id
+        JOIN m ma ON ma.song_id = a.song_id JOIN m mb ON mb.song_id = b.song_id
+        WHERE ma.s > 0 AND mb.s > 0 GROUP BY a.song_id, b.song_id),
+shift AS (SELECT t.user_id, t.song_id, sum(sim.sim * o.d) / sum(abs(sim.sim)) AS shift
+          FROM test t JOIN train o ON o.user_id = t.user_id JOIN sim ON sim.i = o.song_id AND sim.j = t.song_id
+          WHERE abs(sim.sim) >= 0.000001 GROUP BY t.user_id, t.song_id),
+p AS (SELECT t.rating, m.mu, m.mu + coalesce(shift.shift, 0) AS p
+      FROM test t JOIN m USING (song_id) LEFT JOIN shift USING (user_id, song_id))
+SELECT (SELECT count(*) FROM test) AS n_test, count(*) AS n_predicted,
+       sqrt(avg((p - rating) * (p - rating))) AS rmse, sqrt(avg((mu - rating) * (mu - rating))) AS rmse_mean FROM p
+"""
+
+
 def book_item_similarity(spark: SparkSession, root: str,
                          block_items: int = S.DEFAULT_BLOCK_ITEMS) -> DataFrame:
     """Mean-centred cosine similarity of books rated explicitly by common readers."""

@@ -61,3 +61,16 @@ def materialize(df: DataFrame) -> DataFrame:
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
         sc.setCheckpointDir(root)
     return df.checkpoint(eager=True)
+
+
+def write_once(df: DataFrame, purpose: str) -> DataFrame:
+    """Writes ``df`` as Parquet below the shared checkpoint folder and returns a DataFrame reading it.
+
+    For one side of a join whose key may be hot.  Unlike :func:`materialize`,
+    the result does not keep the partitioning that an aggregate gave it, so
+    both sides of the join are shuffled anew, and adaptive execution can split
+    the partition of the hot key.
+    """
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
