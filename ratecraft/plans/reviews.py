@@ -50,6 +50,36 @@ def corpus_manifest(spark: SparkSession, root: str) -> DataFrame:
     return C.corpus_manifest(_reviews(spark, root))
 
 
+def ingest_review_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of the review files in a folder tree that is held as a table, one line one document."""
+    return C.review_lines(read_table(spark, root, "review_files"))
+
+
+def corpus_file_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Non-empty review files per split and label."""
+    files = read_table(spark, root, "review_files").withColumn("length", F.octet_length("content"))
+    return C.file_manifest(files).groupBy("split", "label").agg(F.count(F.lit(1)).alias("n_files"))
+
+
+REVIEW_FILES_SQL = r"""
+SELECT path, content, split_part(path, '/', 1) AS split, (split_part(path, '/', 2) = 'pos')::INTEGER AS label FROM review_files
+WHERE len(string_split(path, '/')) = 3 AND split_part(path, '/', 1) IN ('train', 'test') AND split_part(path, '/', 2) IN ('pos', 'neg')
+  AND path LIKE '%.txt' AND left(split_part(path, '/', 3), 1) NOT IN ('.', '_')
+"""
+
+INGEST_REVIEW_FILES_SQL = f"""
+WITH plain AS (SELECT path, split, label, replace(replace(ltrim(left(content, 1), chr(65279)) || substr(content, 2), chr(13) || chr(10), chr(10)), chr(13), chr(10)) AS body
+               FROM ({REVIEW_FILES_SQL})),
+lines AS (SELECT *, string_split(CASE WHEN right(body, 1) = chr(10) THEN left(body, length(body) - 1) ELSE body END, chr(10)) AS lines
+          FROM plain WHERE body <> '')
+SELECT path, unnest(range(1, len(lines) + 1))::INTEGER AS line_no, split, label, unnest(lines) AS text FROM lines
+"""
+
+CORPUS_FILE_MANIFEST_SQL = f"""
+SELECT split, label, count(*)::BIGINT AS n_files FROM ({REVIEW_FILES_SQL}) WHERE content <> '' GROUP BY split, label
+"""
+
+
 def word_count(spark: SparkSession, root: str) -> DataFrame:
     """Words split on single spaces over all review lines, with their counts."""
     return TX.word_count(_reviews(spark, root))

@@ -60,6 +60,11 @@ LANDING_LINES = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+REVIEW_FILES = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("content", T.StringType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "song_ratings": SONG_RATINGS,
     "song_attributes": SONG_ATTRIBUTES,
@@ -68,6 +73,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "book_ratings": BOOK_RATINGS,
     "reviews": REVIEWS,
     "landing_lines": LANDING_LINES,
+    "review_files": REVIEW_FILES,
 }
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ratecraft.operators import multinomial as MN
@@ -23,12 +24,22 @@ def test_ordinal_is_a_dense_global_position(spark):
     assert sorted((r["k"], r["ordinal"]) for r in got) == [(i, i) for i in range(1000)]
 
 
+def test_positions_of_many_rows_with_a_payload(spark):
+    """Range boundaries are sampled, so the rows must be cut only once."""
+    df = spark.range(0, 3_000_000, numPartitions=6).select(F.xxhash64("id").alias("k"), F.repeat(F.lit("x"), 20).alias("text"))
+    got = O.with_ordinal(df, ["k"], partitions=7).agg(F.count_distinct("ordinal"), F.min("ordinal"), F.max("ordinal")).first()
+    assert tuple(got) == (3_000_000, 0, 2_999_999)
+
+
 def test_zip_by_position(spark):
-    # Made-up labels and feature rows, ordered by their own columns.
-    labels = spark.createDataFrame([(i, i % 2) for i in range(10)], "i long, label int")
-    feats = spark.createDataFrame([(100 - i, f"x{i}") for i in range(12)], "o long, x string")
-    got = sorted(tuple(r) for r in O.zip_by_position(labels, feats, ["i"], ["o"]).select("i", "x").collect())
-    assert got == [(i, f"x{11 - i}") for i in range(10)]
+    # Made-up labels and feature rows, ordered by their own columns and split differently.
+    labels = spark.createDataFrame([(i, i % 2) for i in range(12)], "i long, label int").repartition(3)
+    feats = spark.createDataFrame([(100 - i, f"x{i}") for i in range(12)], "o long, x string").repartition(5)
+    got = sorted(tuple(r) for r in O.zip_by_position(labels, feats, ["i"], ["o"]).select("position", "i", "x").collect())
+    assert got == [(i, i, f"x{11 - i}") for i in range(12)]
+    assert O.zip_by_position(labels.limit(0), feats.limit(0), ["i"], ["o"]).count() == 0
+    with pytest.raises(ValueError, match="11 and 12 rows"):
+        O.zip_by_position(labels.where("i > 0"), feats, ["i"], ["o"])
 
 
 def test_lists_explode_back_to_rows(spark, tables):

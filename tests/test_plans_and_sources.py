@@ -42,7 +42,7 @@ def test_pairs_are_summed_in_the_join_stage(spark, tables):
 
 
 def test_text_corpus_round_trip(spark, tables, tmp_dir):
-    rows = read_table(spark, tables, "reviews").where(~F.col("text").contains("\n")).collect()
+    rows = read_table(spark, tables, "reviews").where(~F.col("text").rlike("[\r\n]")).collect()
     files = {}
     for r in rows:
         files.setdefault(r["path"], []).append((r["line_no"], r["text"]))
@@ -58,12 +58,11 @@ def test_text_corpus_round_trip(spark, tables, tmp_dir):
     got = C.read_text_corpus(spark, tmp_dir)
     back = {}
     for r in got.collect():
-        rel = r["path"].split(tmp_dir.rstrip("/") + "/", 1)[1]
-        back.setdefault(rel, []).append((r["line_no"], r["text"]))
+        back.setdefault(r["path"], []).append((r["line_no"], r["text"]))
     assert {p: sorted(v) for p, v in back.items()} == kept
     corpus, rejected = C.labelled_corpus(got)
     assert rejected.count() == 0 and corpus.count() == sum(len(v) for v in kept.values())
-    manifest = C.file_manifest(spark, tmp_dir)
+    manifest = C.file_manifest(C.read_files(spark, tmp_dir))
     assert manifest.count() == len(kept) and manifest.where("label IS NULL").count() == 0
 
 
