@@ -35,6 +35,9 @@ from ratecraft.session import write_once
 # compares at most about DEFAULT_BLOCK_ITEMS^2 item pairs of that user.
 DEFAULT_BLOCK_ITEMS = 2048
 
+# Elements of one piece of a long list, on average.
+LIST_PIECE_ROWS = 10_000
+
 # Decimal places of similarity that count when ranking partners.
 RANK_DECIMALS = 12
 
@@ -191,6 +194,20 @@ def sorted_list(df: DataFrame, key: str, fields: list[str], name: str) -> DataFr
     return df.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name))
 
 
+def list_pieces(df: DataFrame, keys: list[str], fields: list[str], name: str,
+                rows_per_piece: int = LIST_PIECE_ROWS) -> DataFrame:
+    """``(*keys, piece, name)``: the rows of each key as lists of about ``rows_per_piece`` elements.
+
+    A key with many rows gets several pieces, numbered from 0, so no row of
+    the result and no task holds all of them.  A hash of the first field picks
+    a row's piece.  Elements are sorted by their fields within a piece.
+    """
+    counts = write_once(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")), "list-sizes")
+    piece = F.pmod(F.xxhash64(fields[0]), F.ceil(F.col("_n") / rows_per_piece)).cast("int")
+    return (df.join(counts, keys).groupBy(*keys, piece.alias("piece"))
+              .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name)))
+
+
 def explode_lists(lists: DataFrame, key: str, list_col: str) -> DataFrame:
     """Flattens ``(key, ARRAY<STRUCT>)`` rows back into one row per element."""
     return lists.select(key, F.inline(list_col))

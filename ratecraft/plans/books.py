@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratecraft.functions.fields import plain_isbn
 from ratecraft.operators import reports as R
+from ratecraft.session import write_once
 from ratecraft.sources.tables import read_table
 
 
@@ -173,6 +175,29 @@ WHERE NOT EXISTS (SELECT 1 FROM book_users u WHERE u.user_id = r.user_id)
 """
 
 
+def resolved_book_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Every rating row with the plain ISBN of its catalogue book, however either of them is typed; null for unknown books.
+
+    The catalogue's plain ISBNs are distinct, so a book that it lists several
+    times never multiplies a rating, and stored, so a book with very many
+    ratings is joined by several tasks.
+    """
+    known = write_once(_books(spark, root).select(plain_isbn(F.col("isbn")).alias("book_isbn"))
+                       .where("book_isbn IS NOT NULL").distinct(), "plain-isbns")
+    ratings = _ratings(spark, root).select("user_id", "isbn", "rating")
+    return ratings.join(known, plain_isbn(F.col("isbn")) == F.col("book_isbn"), "left")
+
+
+RESOLVED_BOOK_RATINGS_SQL = r"""
+WITH plain AS (SELECT DISTINCT isbn, regexp_replace(upper(regexp_replace(isbn,
+                 '[\s\x0B\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}-]', '', 'g')), '^ISBN', '') AS plain
+               FROM (SELECT isbn FROM books UNION ALL SELECT isbn FROM book_ratings)),
+known AS (SELECT DISTINCT plain FROM plain JOIN books USING (isbn) WHERE plain <> '')
+SELECT r.user_id, r.isbn, r.rating, known.plain AS book_isbn
+FROM book_ratings r LEFT JOIN plain ON plain.isbn = r.isbn LEFT JOIN known ON known.plain = plain.plain
+"""
+
+
 def top_books_by_ratings(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """The ``k`` most-rated ISBNs by row count (not by score), ties to the first ISBN in code-point order.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.functions.text import STOP_WORDS
 from ratecraft.operators import bayes as NB
+from ratecraft.operators import logistic
 from ratecraft.operators import multinomial as MN
 from ratecraft.operators import text as TX
 from ratecraft.session import materialize
@@ -447,3 +448,8 @@ def nb_hashed_tf_token_accuracy(spark: SparkSession, root: str) -> DataFrame:
     token rather than per line.
     """
     return nb_hashed_tf_accuracy(spark, root, unit="token")
+
+
+def review_logistic_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Class and probability of every test line under a logistic classifier of the training lines' clean tokens."""
+    return logistic.classify(_split(spark, root, "train"), _split(spark, root, "test"))

@@ -97,6 +97,16 @@ def user_rating_lists(spark: SparkSession, root: str) -> DataFrame:
     return S.sorted_list(normalized_song_ratings(spark, root), "user_id", ["song_id", "z"], "songs")
 
 
+def song_rating_list_pieces(spark: SparkSession, root: str, rows_per_piece: int = S.LIST_PIECE_ROWS) -> DataFrame:
+    """Each song's (user_id, rating) list in pieces of bounded length, for songs that very many listeners rated."""
+    return S.list_pieces(_current_once(spark, root), ["song_id"], ["user_id", "rating"], "raters", rows_per_piece)
+
+
+def user_rating_list_pieces(spark: SparkSession, root: str, rows_per_piece: int = S.LIST_PIECE_ROWS) -> DataFrame:
+    """Each listener's (song_id, z) list in pieces of bounded length."""
+    return S.list_pieces(normalized_song_ratings(spark, root), ["user_id"], ["song_id", "z"], "songs", rows_per_piece)
+
+
 USER_RATING_LISTS_SQL = f"""
 SELECT user_id, list({{'song_id': song_id, 'z': z}} ORDER BY song_id) AS songs
 FROM ({_NORMALIZED_SQL}) GROUP BY user_id

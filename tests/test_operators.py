@@ -48,6 +48,15 @@ def test_lists_explode_back_to_rows(spark, tables):
     assert rows(flat) == rows(SIM.current_song_ratings(spark, tables).select("user_id", "song_id", "rating"))
 
 
+@pytest.mark.parametrize("rows_per_piece", [1, 7, 100_000])
+def test_list_pieces_keep_every_element(spark, rows_per_piece):
+    """Made-up rows: 500 of one key, repeated ones among them, and one of another."""
+    df = spark.createDataFrame([(1, i % 490, i / 7) for i in range(500)] + [(2, 5, 0.5)], "song_id long, user_id long, z double")
+    lists = S.list_pieces(df, ["song_id"], ["user_id", "z"], "raters", rows_per_piece)
+    assert rows(S.explode_lists(lists, "song_id", "raters")) == rows(df.select("song_id", "user_id", "z"))
+    assert lists.selectExpr("max(size(raters))").first()[0] <= max(500 if rows_per_piece > 500 else 0, 4 * rows_per_piece + 4)
+
+
 def test_grouped_idf(spark, tables):
     docs = read_table(spark, tables, "reviews")
     grouped = MN.idf_weights(docs, "raw", group=("split", "label"))

@@ -57,3 +57,12 @@ def test_song_reports(spark, root):
     assert [tuple(r) for r in SG.top_genres_by_ratings(spark, root).collect()] == [(1, 7), (2, 2), (3, 2)]
     assert [tuple(r) for r in SG.top_songs_by_ratings(spark, root).collect()] == \
         [(10, 4), (20, 3), (30, 2), (40, 2), (50, 1)]
+
+
+def test_isbns_meet_however_they_are_typed(spark, tmp_dir):
+    """Made-up ISBNs in several spellings; a book listed twice must not double its ratings."""
+    typed = ["0-306-40615-x", " 030640615X\u3000", "isbn 030640615X", "ISBN\u00a0030640615x", "30640615X", "ISBNISBN030640615X", "", " - ", "ISBN", "030640615\u0131", "030640615X", "030640615X"]
+    FX.write_tables(spark, tmp_dir, {"books": [(i, None, None, None, None) for i in ["030640615X", "03064-0615x", "isbn", " "]], "book_ratings": [("1", i, None) for i in typed]})
+    got = B.resolved_book_ratings(spark, tmp_dir).collect()
+    found = {0, 1, 2, 3, 10, 11}
+    assert sorted((r.isbn, r.book_isbn or "") for r in got) == sorted((t, "030640615X" if i in found else "") for i, t in enumerate(typed))
