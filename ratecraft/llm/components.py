@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.llm.storage import stored
@@ -17,18 +17,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each round links all larger neighbours of a node to its smallest
     neighbour, then all smaller neighbours likewise. The edge count never
-    grows, so a hub costs a sort of its edges and no pairs of neighbours.
+    grows. A node's smallest neighbour is an aggregate that is stored and then
+    joined, so the edges of a hub are spread over many tasks.
     """
-    larger = Window.partitionBy("a")
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
     seen = None
     while True:
-        both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        star = both.withColumn("low", F.least(F.min("b").over(larger), "a")).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        star = star.where("a <> b").distinct()
-        low = star.withColumn("low", F.min("b").over(larger))
+        both = edges.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
+        lowest = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("low")), "lowest-neighbours")
+        star = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        star = stored(star.where("a <> b").distinct(), "component-stars")
+        lowest = stored(star.groupBy("a").agg(F.min("b").alias("low")), "lowest-neighbours")
         pairs = F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))
-        edges = stored(low.select(F.inline(pairs)).where("a <> b").distinct(), "component-edges")
+        edges = stored(star.join(lowest, "a").select(F.inline(pairs)).where("a <> b").distinct(), "component-edges")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == seen:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(

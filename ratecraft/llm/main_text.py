@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 #: Pages that train the model at most.
 TRAINING_PAGES = 600
-UNSEEN = re.compile(r"(?is)<!--.*?(?:-->|$)|<(script|style|title|textarea)\b[^>]*>.*?(?:</\1\s*>|$)")
+#: The rest of a tag: to the first ``>`` outside quoted values, or if quotes are left open, to the first one.
+REST = r"""(?:(?:[^<>"']|"[^"<]*"|'[^'<]*')*+>|[^<>]*>)"""
+UNSEEN = re.compile(rf"(?is)<!--.*?(?:-->|$)|<(script|style|title|textarea)\b{REST}.*?(?:</\1\s*>|$)")
 #: Parts that hold no main text; one that is never closed does not reach over the rest of the page.
-ASIDE = re.compile(r"(?i)<(/?)(noscript|template|svg|select|button)\b[^>]*>")
-TAG = re.compile(r"(</?[a-zA-Z!?][^<>]*>)")
+ASIDE = re.compile(rf"(?i)<(/?)(noscript|template|svg|select|button)\b{REST}")
+TAG = re.compile(rf"(</?[a-zA-Z!?]{REST})")
 NAME = re.compile(r"</?([a-zA-Z][a-zA-Z0-9-]*)")
 MARKS = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split())
@@ -177,10 +179,19 @@ def labelled_pages(pages: DataFrame, most: int = TRAINING_PAGES) -> list[tuple[l
     """Blocks and labels of at most ``most`` pages, chosen by hash, whose authors marked their main text as ``article`` or ``main``.
 
     What stands in the mark is main text unless it is in a part with a name
-    that speaks against it.
+    that speaks against it. The share of pages that are looked at grows until
+    enough are found, so the driver gets few more than it keeps, however many
+    tasks read the pages.
     """
     against = set(PRIOR[-3.0].split())
-    chosen = pages.where(F.col("html").rlike(r"(?i)<(article|main)\b")).orderBy(F.xxhash64("page_id"), "page_id").select("html").limit(most).collect()
+    place = F.pmod(F.xxhash64("page_id", "url"), F.lit(1 << 40)) / (1 << 40)
+    share, chosen = 2 * most / max(1, pages.count()), []
+    while len(chosen) < most:
+        drawn = pages.where(place < share).where(F.col("html").rlike(r"(?i)<(article|main)\b"))
+        chosen = drawn.orderBy(place, "page_id").select("html").limit(most).collect()
+        if share >= 1:
+            break
+        share *= 4
     held = [blocks(r.html) for r in chosen]
     return [(page, [int(bool({"article", "main"} & set(above)) and not against & set(above)) for _, above, _ in page]) for page in held]
 

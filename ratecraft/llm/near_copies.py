@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.llm.components import connected_components
-from ratecraft.llm.storage import BROADCAST_IDS, stored
+from ratecraft.llm.storage import BROADCAST_IDS, settled, stored
 from ratecraft.llm.words import find_words, mix, shingle_hashes, slices
 
 #: Bits of a set's parity sketch. Each shingle flips one, so two sketches never differ in more bits than the sets in shingles.
@@ -271,6 +271,7 @@ def _linked(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
         yield batch.select(["a", "b"]).filter(pa.array(ok, pa.bool_()))
 
 
+@settled
 def near_copies(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """Groups texts whose word-shingle sets are linked by a Jaccard similarity of ``percent`` hundredths or more.
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ratecraft.llm import jobs
+from ratecraft.llm import jobs, storage
 from ratecraft.llm.components import connected_components
 from ratecraft.llm.decontaminate import contaminated
 from ratecraft.llm.language_model import SHARED, VOCABULARY, WINDOW, WindowNetwork, pseudo_likelihoods
@@ -52,6 +52,22 @@ def rows(docs):
     return {r.doc_id: r.text or "" for r in docs.select("doc_id", "text").collect()}
 
 
+def test_a_settled_operator_leaves_only_its_result(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "scratch_dir", lambda _, purpose: f"{tmp_path}/{purpose}")
+
+    @storage.settled
+    def halved(docs, fail=False):
+        first = storage.stored(docs, "first")
+        if fail:
+            raise ValueError
+        return first.where("id % 2 = 0")
+
+    with pytest.raises(ValueError):
+        halved(spark.range(10), fail=True)
+    assert not os.listdir(tmp_path)
+    assert halved(spark.range(10)).count() == 5 and os.listdir(tmp_path) == ["halved"]
+
+
 @pytest.mark.parametrize("length, percent", [(3, 90), (5, 80), (1, 50)])
 def test_near_copies_equal_all_pairs(docs, length, percent):
     sets, root = {}, {}
@@ -227,6 +243,18 @@ def test_unclosed_and_self_closed_parts_do_not_hide_the_page():
         assert [b[0] for b in blocks(f"{odd}<p>One.</p><button>Press</button><svg><svg>a</svg>b</svg><p>Two.</p>")] == ["One.", "Two."]
 
 
+def test_quoted_brackets_end_no_tag():
+    page = """<p title="a > b">One <a href='x>y'>two</a></p><svg alt="1 > 0"/><p title="open>Three</p><p data-x=it's>Four</p><script src="a>b">no</script>"""
+    assert [b[0] for b in blocks(page)] == ["One two", "Three", "Four"]
+
+
+def test_training_pages_are_those_of_lowest_hash_however_rare(spark):
+    """Made-up pages, one in fifty of which marks its article."""
+    pages = spark.range(2000).selectExpr("id AS page_id", "cast(id AS string) AS url", "if(id % 50 = 0, concat('<article><p>text ', id, '</p></article>'), '<p>other</p>') AS html")
+    few, all_ = (sorted(p[0][0] for p, _ in labelled_pages(pages, most)) for most in (5, 600))
+    assert len(few) == 5 and len(all_) == 40 and set(few) < set(all_)
+
+
 def test_network_beats_word_frequencies_and_finds_odd_texts(spark):
     cycle = " ".join(WORDS[i % 7] for i in range(3000))
     texts = [cycle] * 40 + [" ".join(RANDOM.permutation(cycle.split()[:300])), None, ""]
