@@ -21,7 +21,7 @@ from ratecraft.llm.storage import stored
 from ratecraft.llm.words import SPACE, find_words, mix, slices
 
 #: Tokens of one index shard; a longer document makes a longer shard.
-SHARD_TOKENS = 2_000_000
+SHARD_TOKENS = 1_000_000
 #: Different words whose tokens a worker remembers from one task to the next, and words that are encoded together.
 KNOWN_WORDS, ENCODED_WORDS = 400_000, 4096
 #: Most telling terms of a seed document that make its query.
