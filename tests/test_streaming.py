@@ -13,11 +13,13 @@ from ratecraft.operators.bayes import CountNBModel
 from ratecraft.plans import reviews as RV
 from ratecraft.plans import similarity as SIM
 from ratecraft.plans import songs as SG
+from ratecraft.plans.streams import STREAM_HOURLY_TOP_SONGS_SQL
 from ratecraft.sources.tables import read_table
 from ratecraft.streaming import ratings as SR
 from ratecraft.streaming import reviews as SV
 from ratecraft.streaming.similarity import incremental_similarity
 
+from conftest import duck
 from helpers import rows
 
 PARTS = 4
@@ -110,12 +112,22 @@ def test_incremental_similarity_matches_batch(spark, tables, tmp_dir, log):
 
 
 def test_hourly_top_songs(spark, tables, tmp_dir, log):
-    from ratecraft.plans.streams import STREAM_HOURLY_TOP_SONGS_SQL
-    from conftest import duck
     got = SR.hourly_top_songs(spark, log, f"{tmp_dir}/t", f"{tmp_dir}/tc", max_files_per_trigger=1)
+    expected = rows(duck(tables).execute(STREAM_HOURLY_TOP_SONGS_SQL).fetchall())
+    assert rows(got) == expected
+    newest = read_table(spark, tables, "song_ratings").selectExpr("max(logged_at) - INTERVAL 7 HOURS").first()[0]
+    final = SR.HourlyTopSongs(spark, f"{tmp_dir}/t").result(final_only=True)
+    assert rows(final) == [r for r in expected if r[0] < newest]
+
+
+def test_hourly_top_songs_of_rows_in_any_order(spark, tables, tmp_dir):
+    """Every file holds rows of all hours, and a second run resumes after the first."""
+    log, full = os.path.join(tmp_dir, "mixed"), read_table(spark, tables, "song_ratings")
+    mixed = full.withColumn("_order", F.xxhash64("user_id", "song_id", "rated_at"))
+    for first, last in ((0, 3), (3, PARTS)):
+        land_in_order(spark, mixed, "_order", log, tmp_dir, first, last)
+        got = SR.hourly_top_songs(spark, log, f"{tmp_dir}/t", f"{tmp_dir}/tc", max_files_per_trigger=2)
     assert rows(got) == rows(duck(tables).execute(STREAM_HOURLY_TOP_SONGS_SQL).fetchall())
-    # Each hour is emitted once, whether final during the stream or at the end.
-    assert got.groupBy("window_start", "rank").count().where("count > 1").count() == 0
 
 
 def test_review_scoring(spark, tables, tmp_dir):
@@ -157,9 +169,9 @@ def test_hourly_compaction_and_late_rows(spark, tables, tmp_dir, log):
     job = SR.HourlyTopSongs(spark, f"{tmp_dir}/t")
     first = SR.hourly_top_songs(spark, log, f"{tmp_dir}/t", f"{tmp_dir}/tc", max_files_per_trigger=1)
     expected = rows(first)
-    before = rows(job._counts().groupBy("window_start", "song_id").sum("n"))
+    before = rows(job.counts().groupBy("window_start", "song_id").sum("n"))
     job.compact(upto=2)
-    assert rows(job._counts().groupBy("window_start", "song_id").sum("n")) == before
+    assert rows(job.counts().groupBy("window_start", "song_id").sum("n")) == before
     late = job.late_rows()
     full = read_table(spark, tables, "song_ratings")
     n_late = full.where("rated_at IS NULL OR logged_at - rated_at > INTERVAL 6 HOURS").count()
