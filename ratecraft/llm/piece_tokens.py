@@ -74,8 +74,23 @@ class PieceVocabulary:
         self.words = re.compile(".+" if any(map(crossing.search, self.ids)) else f"{SPACE_MARK}*[^{SPACE_MARK}]+|{SPACE_MARK}+", re.DOTALL)
         self.known = KnownWords(self.merged)
 
-    def merged(self, word: str) -> tuple[int, ...]:
-        """Ids of one word after all merges."""
+    def merged_short(self, word: str) -> list[str]:
+        """Pieces of a short word. The agenda is the list of its pairs' places in the order, so the first lowest one is next."""
+        place, none = self.order.get, float("inf")
+        parts = list(word)
+        agenda = [place(word[i : i + 2], none) for i in range(len(word) - 1)]
+        while agenda and (best := min(agenda)) != none:
+            i = agenda.index(best)
+            del agenda[i]
+            pair = parts[i] = parts[i] + parts.pop(i + 1)
+            if i:
+                agenda[i - 1] = place(parts[i - 1] + pair, none)
+            if i < len(agenda):
+                agenda[i] = place(pair + parts[i + 1], none)
+        return parts
+
+    def merged_long(self, word: str) -> list[str]:
+        """Pieces of a word of any length. The agenda is a heap, whose outdated pairs are skipped."""
         order, parts, end = self.order, list(word), len(word)
         before, after = list(range(-1, end)), list(range(1, end + 1))
         agenda = [(order[pair], i, i + 1, pair) for i in range(end - 1) if (pair := word[i : i + 2]) in order]
@@ -91,9 +106,16 @@ class PieceVocabulary:
                 heappush(agenda, (order[longer], left, right, longer))
             if (right := left) and (longer := parts[left := before[left]] + pair) in order:
                 heappush(agenda, (order[longer], left, right, longer))
+        return list(filter(None, parts))
+
+    def merged(self, word: str) -> tuple[int, ...]:
+        """Ids of one word after all merges."""
         ids = []
-        for part in filter(None, parts):
-            ids += (self.ids[part],) if part in self.ids else [self.byte_ids[byte] for byte in part.encode()]
+        for part in self.merged_short(word) if len(word) <= KNOWN_LENGTH else self.merged_long(word):
+            if part in self.ids:
+                ids.append(self.ids[part])
+            else:
+                ids += [self.byte_ids[byte] for byte in part.encode()]
         return tuple(ids)
 
     def encode(self, text: str) -> list[int]:

@@ -48,6 +48,13 @@ def test_texts_are_coded_as_the_library_does(docs, pieces):
     assert all(r.agrees for r in got)
 
 
+def test_both_agendas_merge_alike(pieces):
+    vocabulary = piece_vocabulary(pieces)
+    for _ in range(3000):
+        word = "".join(RANDOM.choice("▁etaoinshrdlu.é漢") for _ in range(RANDOM.randrange(1, 40)))
+        assert vocabulary.merged_short(word) == vocabulary.merged_long(word)
+
+
 def test_any_ids_decode_as_in_the_library(pieces):
     vocabulary = piece_vocabulary(pieces)
     for _ in range(5000):
