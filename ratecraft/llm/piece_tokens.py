@@ -25,7 +25,7 @@ from ratecraft.llm.words import slices
 #: Stands for a space inside pieces.
 SPACE_MARK = "▁"
 #: Different words that a worker remembers, and the longest word that it does.
-KNOWN_WORDS, KNOWN_LENGTH = 500_000, 64
+KNOWN_WORDS, KNOWN_LENGTH = 1_000_000, 64
 
 codecs.register_error("each-byte", lambda error: ("�", error.start + 1))
 
