@@ -8,6 +8,7 @@ their question and of their answer the document really contains.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,6 +28,8 @@ INDEX_PARTS = 16_384
 #: Neighbouring parts that share an upper bound per term.
 BLOCK_PARTS = 8
 SHINGLE_WORDS = 3
+#: Words, and bytes of letters and digits in UTF-8, from which a whole short item is no chance match.
+SHORT_WORDS, SHORT_BYTES = 3, 12
 K1, B = 1.2, 0.75
 #: Characters of scripts that put no spaces between words; each counts as a word.
 UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
@@ -88,7 +91,7 @@ def build_index(postings: pa.Table, texts: pa.Table, min_words: int) -> Index:
     short = defaultdict(list)
     for i, question, answer in zip(*(texts.column(c).to_pylist() for c in ("item", "question", "answer"))):
         words = find_words(pa.array([f"{question} {answer}"]), PUNCTUATION).hashes
-        if 0 < len(words) < min_words:
+        if SHORT_WORDS <= len(words) < min_words and len(re.sub(r"[\W_]", "", question + answer).encode()) >= SHORT_BYTES:
             short[len(words)].append((shingle_hashes(words, len(words))[0], i))
     short = {n: (np.array([h for h, _ in sorted(of)], np.uint64), np.array([i for _, i in sorted(of)])) for n, of in short.items()}
     return Index(terms, first, number, weight, np.searchsorted(of[rare][starts], np.arange(len(terms) + 1)), number[rare][starts] // BLOCK_PARTS, highest,
@@ -202,9 +205,11 @@ def contaminated(docs: DataFrame, items: DataFrame, *, threshold: float = 0.6, q
 
     Returns ``doc_id``, ``item_id``, ``question_share`` and ``answer_share``.
     Null and empty texts contain nothing. Items of fewer than ``min_words``
-    words count as contained where all their words stand in a document one
-    after another. Items without words or with a null id are left out. Of several items with one id, a row is kept for the first question in
-    text order. Other columns are ignored.
+    words count as contained where all their words, question and answer
+    together, stand in a document one after another; those of one or two words,
+    or of under 12 letters, occur anywhere by chance and are left out. So are
+    items with a null id. Of several items with one id, a row is kept for the
+    first question in text order. Other columns are ignored.
     """
     spark = docs.sparkSession
     source = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id"), spaced(F.col("text")).alias("text"))

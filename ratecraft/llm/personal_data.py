@@ -129,9 +129,9 @@ def personal_data(docs: DataFrame, *, id_column: str = "doc_id", text_column: st
     new = F.broadcast(new) if new.count() <= BROADCAST_ROWS else new
     bare = lambda spans: F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end")))
     base = F.sort_array(bare(F.concat(*(found[k] for k in PATTERNS))))
-    joined = docs.withColumn("_row", key).withColumn("base", base).join(new, "_row", "left")
+    joined = docs.select(F.struct("*").alias("document"), key.alias("_row"), base.alias("base")).join(new, "_row", "left")
     added = F.coalesce("added", F.array().cast("array<struct<start:int,rank:int,end:int>>"))
-    return joined.withColumn("spans", F.sort_array(F.concat("base", added))).drop("_row", "added")
+    return joined.select("document.*", "base", F.sort_array(F.concat("base", added)).alias("spans"))
 
 
 def listed(spans: Column) -> Column:

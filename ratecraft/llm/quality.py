@@ -10,17 +10,38 @@ from pyspark.sql import functions as F
 from ratecraft.llm.storage import stored
 
 WORD_BREAK = r"[\x20\x09-\x0D]+"
-#: Frequent words of written English, German, French and Spanish.
+#: Frequent words of languages written in Latin letters.
 COMMON_WORDS = {
     "en": ["the", "of", "and", "to", "in", "a", "is", "that", "for", "it", "was", "on", "with", "as", "by"],
     "de": ["der", "die", "und", "in", "den", "von", "zu", "das", "mit", "sich", "des", "auf", "für", "ist", "im"],
     "fr": ["de", "la", "le", "et", "les", "des", "en", "un", "du", "une", "que", "est", "pour", "qui", "dans"],
     "es": ["de", "la", "que", "el", "en", "y", "a", "los", "se", "del", "las", "un", "por", "con", "no"],
+    "it": ["di", "e", "che", "la", "il", "per", "non", "è"],
+    "pt": ["de", "que", "e", "o", "do", "da", "em", "não"],
+    "nl": ["de", "het", "een", "van", "en", "in", "is", "dat"],
+    "pl": ["w", "i", "na", "z", "się", "nie", "do", "że"],
+    "cs": ["a", "se", "v", "na", "je", "že", "to", "s"],
+    "sk": ["a", "sa", "v", "na", "je", "že", "to", "s"],
+    "hr": ["i", "u", "je", "se", "na", "da", "su", "za"],
+    "sv": ["och", "i", "att", "det", "som", "en", "på", "är"],
+    "da": ["og", "i", "at", "det", "er", "en", "til", "på"],
+    "no": ["og", "i", "det", "er", "som", "en", "til", "på"],
+    "fi": ["ja", "on", "ei", "että", "se", "oli", "hän", "mutta"],
+    "et": ["ja", "on", "ei", "et", "see", "ta", "oli", "kui"],
+    "hu": ["a", "az", "és", "hogy", "nem", "is", "egy", "ez"],
+    "ro": ["de", "și", "în", "a", "la", "cu", "nu", "să"],
+    "tr": ["bir", "ve", "bu", "için", "da", "de", "ile", "çok"],
+    "id": ["yang", "dan", "di", "itu", "dengan", "untuk", "tidak", "ini"],
+    "vi": ["và", "của", "là", "có", "không", "một", "được", "người"],
 }
+#: Share of common words that is usual in languages without texts in the table.
+USUAL_SHARE = 0.12
+#: Bytes per character in UTF-8 up to which a text is written in Latin letters, the only ones with references.
+LATIN_BYTES = 1.5
 SYMBOLS = "[#*$%&|<>]"
 #: Character classes beside symbols and other characters, most of which are small letters.
 CLASSES = {"capitals": "[A-ZÀ-ÖØ-Þ]", "digits": "[0-9]", "punctuation": r"[.,;:!?'\"()\-]"}
-MADE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "common", "classes", "character_distance", "word_distance", "base_failed", "kept", "_words", "_classes"]
+MADE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "common", "latin", "classes", "character_distance", "word_distance", "base_failed", "kept", "_words", "_classes"]
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -81,6 +102,7 @@ def counts(docs: DataFrame, text_column: str = "text") -> DataFrame:
     classes = F.array(*(F.regexp_count(text, F.lit(p)) for p in CLASSES.values()))
     return docs.select(
         "*", let(words_of(text), measured).alias("_words"), F.length(solid).cast("long").alias("word_chars"), F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
+        (F.octet_length(text) <= LATIN_BYTES * F.length(text)).alias("latin"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"), classes.alias("_classes"),
     ).select("*", "_words.*", F.array_append("_classes", F.col("n_symbols").cast("int")).alias("classes")).drop("_words", "_classes")
 
@@ -121,22 +143,28 @@ def judged(counted: DataFrame, *, min_words: int = 50, most_repeated: int = 50,
     ``kept``: it has not, and the Jensen-Shannon distance to the nearest
     language is at most ``most_characters`` for character classes and
     ``most_words`` for the share of its common words; ordinary texts are within
-    0.15 and texts without common words at 0.3 or more. Texts of fewer than ``guard_words`` words
-    have too few of either to be judged by distance.
+    0.15 and texts without common words at 0.25 or more. Texts of fewer than ``guard_words`` words
+    have too few of either to be judged by distance. Common words are not judged
+    in other scripts, nor where ``lang`` names a language without a list of them.
 
     The languages' references are means over all texts whose ``lang`` is
-    known. Without such texts no distance is judged.
+    known; common words of languages without texts are compared with a usual
+    share. Without any such texts no distance is judged.
     """
     references = language_references(counted)
     nearest = lambda distances: F.array_min(F.array(*distances)) if references else F.lit(0.0)
+    usual = {lang: references[lang][1] if lang in references else USUAL_SHARE for lang in COMMON_WORDS if references}
     part = lambda lang: F.col("common")[list(COMMON_WORDS).index(lang)] / F.greatest("n_words", F.lit(1))
+    listed = F.col("latin") & F.coalesce(F.col("lang").isin(list(COMMON_WORDS)), F.lit(True))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
-    distant = (F.col("character_distance") > most_characters) | (F.col("word_distance") > most_words)
+    distant = (F.col("character_distance") > most_characters) | (listed & (F.col("word_distance") > most_words))
     return (counted.withColumn("character_distance", let(shares(F.col("classes"), F.col("word_chars")), lambda x: nearest(divergence(x, F.lit(r[0])) for r in references.values())))
-            .withColumn("word_distance", nearest(divergence(two_classes(part(lang)), F.lit([r[1], 1 - r[1]])) for lang, r in references.items()))
-            .withColumn("base_failed", failed).withColumn("kept", ~failed & ((F.col("n_words") < guard_words) | ~distant)).drop("common", "classes"))
+            .withColumn("word_distance", nearest(divergence(two_classes(part(lang)), F.lit([share, 1 - share])) for lang, share in usual.items()))
+            .withColumn("base_failed", failed).withColumn("kept", ~failed & ((F.col("n_words") < guard_words) | ~distant)).drop("common", "latin", "classes"))
 
 
 def quality_texts(docs: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose text the rules keep, with their own columns."""
-    return judged(stored(counts(docs), "text-counts")).where("kept").select(*docs.columns)
+    """Rows of ``docs`` whose text the rules keep, with their own columns, whatever their names."""
+    lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
+    counted = counts(docs.select("text", lang.alias("lang"), F.struct(*docs.columns).alias("document"))).drop("text")
+    return judged(stored(counted, "text-counts")).where("kept").select("document.*")

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ratecraft.llm import jobs, storage
+from ratecraft.llm import jobs, quotations, storage
 from ratecraft.llm.components import connected_components
 from ratecraft.llm.decontaminate import contaminated
 from ratecraft.llm.language_model import SHARED, VOCABULARY, WINDOW, WindowNetwork, pseudo_likelihoods
@@ -21,7 +21,7 @@ from ratecraft.llm.main_text import blocks, labelled_pages, main_texts, train
 from ratecraft.llm.near_copies import allocate, near_copies, needed, segment_signatures, size_bands
 from ratecraft.llm.packing import packed_sequences
 from ratecraft.llm.personal_data import listed, personal_data, redacted
-from ratecraft.llm.quality import counts, judged
+from ratecraft.llm.quality import counts, judged, quality_texts
 from ratecraft.llm.quotations import reply_threads
 from ratecraft.llm.sharding import shuffled_shards
 from ratecraft.llm.url_filter import listed_urls, rule_of
@@ -148,6 +148,12 @@ def test_passages_without_their_end_and_short_items_are_found(spark):
     assert {tuple(r)[:2] for r in contaminated(docs, items.where("item_id = 2")).collect()} == {(1, 2)}
 
 
+def test_items_too_short_to_prove_anything_flag_nothing(spark):
+    items = spark.createDataFrame([(1, "the", None), (2, "the", "cat"), (3, "", ""), (4, "Where is it?", "on"), (5, "Who sat there?", "the cat")], "item_id long, question string, answer string")
+    docs = spark.createDataFrame([(1, "The cat sat on it."), (2, "Where is it? On the mat."), (3, "Who sat there? The cat."), (4, "Who sat there?")], "doc_id long, text string")
+    assert {tuple(r)[:2] for r in contaminated(docs, items).collect()} == {(3, 5)}
+
+
 def test_packing_returns_every_token_once(docs):
     from tokenizers import Tokenizer
 
@@ -186,6 +192,34 @@ def test_texts_without_common_words_are_dropped(spark):
     assert got == {i: i < 30 for i in range(31)}
 
 
+#: Ordinary sentences, invented for the test, in languages of which the table has no other texts.
+POLISH = """Wczoraj wieczorem poszliśmy z dziećmi do parku, bo pogoda była piękna i nie chcieliśmy siedzieć w domu. Na ławce siedział
+starszy pan, który karmił ptaki i opowiadał o swojej młodości. Mówił, że dawniej w tym miejscu stał młyn, a rzeka płynęła tuż za drogą.
+Dzieci słuchały go z uwagą, po czym pobiegły na plac zabaw. Gdy zrobiło się ciemno, wróciliśmy do domu i zjedliśmy ciepłą kolację.
+Moja siostra zadzwoniła z pytaniem, czy w niedzielę przyjedziemy do niej na obiad. Nie mieliśmy innych planów, więc zgodziliśmy się od razu i zaczęliśmy się pakować."""
+RUSSIAN = """Вчера вечером мы пошли с детьми в парк, потому что погода была прекрасная и никто не хотел сидеть дома. На скамейке сидел
+пожилой человек, который кормил птиц и рассказывал о своей молодости. Он говорил, что раньше на этом месте стояла мельница, а река текла
+сразу за дорогой. Дети слушали его очень внимательно, а потом побежали на площадку. Когда стало темно, мы вернулись домой и съели тёплый ужин.
+Моя сестра позвонила и спросила, приедем ли мы к ней в воскресенье на обед. Других планов у нас не было, поэтому мы сразу согласились и начали собирать вещи."""
+
+
+def test_ordinary_texts_of_other_languages_stay_under_any_column_names(spark):
+    english = lambda: " ".join(str(RANDOM.choice(["the", "of", "and", "to", "a"])) if i % 5 == 0 else f"{RANDOM.choice(WORDS)}{chr(97 + i % 26)}x" for i in RANDOM.permutation(100))
+    gibberish = " ".join(f"{RANDOM.choice(WORDS)}{chr(97 + i % 26)}x" for i in range(100))
+    texts = [(english(), "en") for _ in range(20)] + [(POLISH, None), (RUSSIAN, None), (POLISH, "pl"), (gibberish, "sw"), (gibberish, None), (gibberish, "en"), (None, "en")]
+    odd = spark.createDataFrame([(i, t, lang, i, "x", i) for i, (t, lang) in enumerate(texts)], "doc_id long, text string, lang string, common long, kept string, n_words long")
+    got = quality_texts(odd).collect()
+    assert sorted(r.doc_id for r in got) == list(range(24)) and all((r.common, r.kept, r.n_words) == (r.doc_id, "x", r.doc_id) for r in got)
+    assert quality_texts(odd.limit(0)).count() == 0 and quality_texts(odd.drop("lang")).columns == odd.drop("lang").columns
+
+
+def test_personal_data_keeps_columns_of_any_name(spark):
+    """The address is made up for the test."""
+    docs = spark.createDataFrame([(1, "write to a@b.org", 5, 6), (None, None, 7, 8)], "doc_id long, text string, added long, _row long")
+    got = {r.added: r for r in personal_data(docs).collect()}
+    assert (got[5]["_row"], len(got[5].base), got[7]["_row"], got[7].spans) == (6, 1, 8, [])
+
+
 def test_personal_data_places_and_cues(spark):
     odd = "é a@b@c.de_f@g.org 1.2.3.4.5.6.7.8 999.1.1.1 +1 (017) 555-7713- x 4111 1111 1111 1111 x 12345678901234567890 " + "9" * 50_000
     keys = [f'Token = "{hashlib.md5(bytes([i])).hexdigest()}"' for i in range(9)]
@@ -229,6 +263,17 @@ def test_threads_from_nested_and_partial_quotes(spark):
     assert got[3].text == "Too early!" and got[5].text == "Hello."
 
 
+@pytest.mark.parametrize("span", [2, 1_000_000])
+def test_repeated_replies_and_missing_parents_keep_their_threads(spark, monkeypatch, span):
+    """Two made-up conversations with the same short reply; message 13 answers one that is missing."""
+    monkeypatch.setattr(quotations, "SPAN_MESSAGES", span)
+    messages = [(1, "Is the red car sold?"), (2, "Yes, thanks.\n> Is the red car sold?"), (3, "Did the plumber come?"), (4, "Yes, thanks.\n> Did the plumber come?"),
+                (5, "Good.\n> Yes, thanks.\n>> Did the plumber come?"), (6, "Fine.\n> Yes, thanks.\n> > Is the red car sold?"), (7, "Who else?\n> Yes, thanks."),
+                (13, "Why?\n> No, never.\n>> Did the plumber come?"), (14, "Yes, thanks.\n> Yes, thanks.\n>> Did the plumber come?"), (None, "Lost"), (15, ">\n> >\n")]
+    got = {r.message_id: r.parent_id for r in reply_threads(spark.createDataFrame(messages, "message_id long, text string")).collect()}
+    assert got == {1: None, 2: 1, 3: None, 4: 3, 5: 4, 6: 2, 7: 4, 13: 3, 14: 4, 15: None}
+
+
 def test_main_text_of_pages_without_article_marks(spark):
     page = lambda i, o, c: f"<title>t</title><nav><a href=/>Home</a></nav>{o}<h1>Head {i}</h1><p>{prose(40)}.<p>A &amp; b\n c.{c}<div class='comments'><p>{prose(9)}.</div><footer>End</footer>"
     marked = spark.createDataFrame([(i, None, page(i, "<article>", "</article>")) for i in range(60)], "page_id long, url string, html string")
