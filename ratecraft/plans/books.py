@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.functions.fields import plain_isbn
 from ratecraft.operators import reports as R
+from ratecraft.operators.together import found_together
 from ratecraft.session import write_once
 from ratecraft.sources.tables import read_table
 
@@ -211,3 +212,9 @@ def top_books_by_ratings(spark: SparkSession, root: str, k: int = 5) -> DataFram
 TOP_BOOKS_BY_RATINGS_SQL = """
 SELECT isbn, count(*)::BIGINT AS n_ratings FROM book_ratings GROUP BY isbn ORDER BY n_ratings DESC, isbn LIMIT 5
 """
+
+
+def books_read_together(spark: SparkSession, root: str) -> DataFrame:
+    """Which books readers of certain other books also read, with how much likelier that makes them."""
+    found = found_together(_ratings(spark, root), "user_id", "isbn")
+    return found.select(F.col("given").alias("given_isbns"), "isbn", F.col("n_users").alias("n_readers"), "confidence", "lift")

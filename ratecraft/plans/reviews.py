@@ -17,6 +17,7 @@ from ratecraft.operators import bayes as NB
 from ratecraft.operators import logistic
 from ratecraft.operators import multinomial as MN
 from ratecraft.operators import text as TX
+from ratecraft.operators.smoothing import smoothing_choice
 from ratecraft.session import materialize
 from ratecraft.sources import corpus as C
 from ratecraft.sources.tables import read_table
@@ -207,6 +208,11 @@ def nb_count_accuracy(spark: SparkSession, root: str) -> DataFrame:
 
 # TF-IDF and count features with one feature per training term.
 
+def nb_smoothing_choice(spark: SparkSession, root: str) -> DataFrame:
+    """Right predictions of held-out training lines under each smoothing, and the chosen one's accuracy on test lines."""
+    return smoothing_choice(_split(spark, root, "train"), _split(spark, root, "test"))
+
+
 def term_idf_weights(spark: SparkSession, root: str) -> DataFrame:
     """Document frequency and idf of every raw training term."""
     return MN.idf_weights(_split(spark, root, "train"), "raw")
