@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ratecraft.llm import jobs, quotations, storage
+from ratecraft.llm import jobs, quotations, sharding, storage
 from ratecraft.llm.components import connected_components
 from ratecraft.llm.decontaminate import contaminated
 from ratecraft.llm.language_model import SHARED, VOCABULARY, WINDOW, WindowNetwork, pseudo_likelihoods
@@ -246,6 +246,15 @@ def test_shards_hold_all_rows_in_equal_numbers(docs):
     assert shuffled_shards(docs.limit(0), 8).count() == 0
 
 
+def test_equal_rows_are_scattered_over_all_buckets(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "BUCKET_BYTES", 1000)
+    sizes = []
+    monkeypatch.setattr(sharding, "stored", lambda df, purpose: sizes.append(storage.stored(df, purpose)) or sizes[-1])
+    equal = spark.range(4000).select(F.lit(1).cast("long").alias("doc_id"), F.lit("one text").alias("text"))
+    assert shuffled_shards(equal, 8).groupBy("shard").count().where("count = 500").count() == 8
+    assert sizes[0].groupBy("bucket").count().agg(F.max("count")).first()[0] < 250
+
+
 def test_listed_urls_and_the_longest_rule(spark):
     pages = spark.createDataFrame([(1, "http://www.A.org/x/?q"), (2, "https://a.org/x"), (3, "https://a.org/X"), (4, None), (5, "a.org/x"), (2, "https://a.org/x")], "page_id long, url string")
     found = listed_urls(pages, spark.createDataFrame([("ftp://a.org/x/#top",), (None,)], "url string"))
