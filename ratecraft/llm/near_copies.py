@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +29,8 @@ from ratecraft.llm.words import find_words, mix, shingle_hashes, slices
 PARITY_BITS = 1024
 #: Rows of one segment that are compared in one piece; longer lists are cut into pairs of such blocks.
 BLOCK_ROWS = 4096
+#: Shares in which the signatures of all sets are shuffled, one after the other.
+SHARES = 4
 #: Average bytes a word takes in a text; only the choice between two exact plans depends on it.
 WORD_BYTES = 6.5
 #: Shingles that two unrelated texts have in common on average; only that choice depends on it.
@@ -300,9 +302,12 @@ def near_copies(docs: DataFrame, *, id_column: str = "doc_id", text_column: str
                                          "id long, n long, key long, sketch binary, signatures array<long>"), "shingle-sets")
     nodes = described.where("n > 0 and id is not null").groupBy("key").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
     nodes = stored(nodes, "shingle-nodes")
-    shared = stored(described.where("n > 0 and id is not null").select(F.explode("signatures").alias("signature"), "key")
-                    .repartition("signature").sortWithinPartitions("signature", "key")
-                    .mapInArrow(_shared, "signature long, key long, hub long, rank long"), "shared-segments")
+    # Signatures are sorted a share at a time, so the disks hold the shuffle of one share only.
+    full = described.where("n > 0 and id is not null")
+    shared = reduce(DataFrame.unionAll, [
+        stored(full.select(F.explode(F.filter("signatures", lambda x: F.pmod(x, F.lit(SHARES)) == share)).alias("signature"), "key")
+               .repartition("signature").sortWithinPartitions("signature", "key")
+               .mapInArrow(_shared, "signature long, key long, hub long, rank long"), "shared-segments") for share in range(SHARES)])
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """Links among pairs of keys, as pairs of ids."""

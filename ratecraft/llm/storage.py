@@ -9,7 +9,7 @@ from functools import wraps
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecraft.session import scratch_dir
+from ratecraft.session import save, scratch_dir
 
 #: Tables that the operator at work has written so far, if it removes them itself.
 _written: ContextVar[list[str] | None] = ContextVar("written", default=None)
@@ -26,7 +26,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_dir(df.sparkSession, purpose)
     if (written := _written.get()) is not None:
         written.append(path)
-    df.write.parquet(path)
+    save(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -342,3 +343,19 @@ def test_jobs_keep_every_document(spark, tables):
         assert {r.doc_id for r in job(spark, tables).select("doc_id").collect()} == ids
     text = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{tables}/documents.parquet").collect()}
     assert all(r.text_crc32 == zlib.crc32(text[r.doc_id].encode()) for r in jobs.document_shards(spark, tables).collect())
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    disks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    rows = spark.range(1000).repartition(3, "id")
+
+    def shuffles() -> set[str]:
+        files = disks.getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    before = shuffles()
+    storage.stored(rows, "spread-rows")
+    end = time.monotonic() + 10  # Spark deletes them in the background
+    while (left := shuffles() - before) and time.monotonic() < end:
+        time.sleep(0.1)
+    assert not left
