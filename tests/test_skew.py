@@ -52,3 +52,11 @@ def test_top_partners_of_a_hub_song(spark):
     top = S.top_partners(sim, "song_id", 10).where("song_id = 7")
     assert top.count() == 10
     assert [r["rank"] for r in top.orderBy("rank").collect()] == list(range(1, 11))
+
+
+def test_a_user_join_gets_more_tasks_for_more_pairs(spark, monkeypatch):
+    ratings = spark.range(400).selectExpr("id % 10 AS user_id", "id AS song_id", "1.0D AS z")
+    monkeypatch.setattr(S, "PAIRS_PER_TASK", 500)
+    pairs = S.co_rated_pairs(ratings)
+    assert pairs.rdd.getNumPartitions() == 16  # ten users of 40 songs: 8,000 combinations
+    assert pairs.count() == 10 * 40 * 39 // 2
