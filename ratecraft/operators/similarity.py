@@ -18,9 +18,10 @@ Plan shape, chosen for skewed data:
 * Pair generation is a self-join on the user.  Its work is quadratic in the
   items of one user, so users with many items are split into blocks by a hash
   of the item and each pair of blocks becomes its own join key; a pair is
-  still produced exactly once.  Pair contributions are summed right after the
-  join (partial aggregation in the same stage), so pair rows are never
-  written out between stages.
+  still produced exactly once.
+* Similarities need only each pair's sums.  There users' items travel to the
+  tasks that sum their pairs, and most pairs form on arrival (see
+  :func:`grouped_pair_sums`), so far less is shuffled than one row per pair.
 """
 
 from __future__ import annotations
@@ -155,10 +156,57 @@ def item_similarity(ratings: DataFrame, user: str = "user_id", item: str = "song
                     min_users: int = 1) -> DataFrame:
     """``(item_a, item_b, n_users, similarity)`` for every co-rated pair ``a < b``.
 
-    ``min_users`` keeps only pairs with at least that many common users.
+    ``min_users`` keeps only pairs with at least that many common users.  A
+    user's items form pairs in lists of about ``block_items`` at most.
     """
     norm = normalize(ratings, user, item, value)
-    return pair_similarity(co_rated_pairs(norm, user, item, "z", block_items), item, "z", min_users)
+    sizes = items_per_user(ratings, user, min_items=2, name="_n").agg(
+        F.sum(F.col("_n").cast("double") * F.col("_n") / 2), F.max("_n")).first()
+    tasks = max((sizes[0] or 0.0) / PAIRS_PER_TASK, norm.sparkSession.sparkContext.defaultParallelism)
+    groups = max(math.ceil(math.sqrt(2 * tasks)), math.ceil((sizes[1] or 0) / block_items))
+    out = grouped_pair_sums(norm, groups, user, item).select(
+        f"{item}_a", f"{item}_b", "n_users", (_clamp_unit(F.col("_sim")) + F.lit(0.0)).alias("similarity"))
+    return out.where(F.col("n_users") >= min_users) if min_users > 1 else out
+
+
+def grouped_pair_sums(norm: DataFrame, groups: int, user: str = "user_id", item: str = "song_id",
+                      value: str = "z") -> DataFrame:
+    """``(item_a, item_b, n_users, _sim)``: the summed products of every co-rated pair ``a < b``.
+
+    Items are dealt into ``groups`` by a hash, and every two groups meet in one
+    task, which sums all pairs between them.  A user's items of two groups
+    travel there as two short lists, and pairs form only on arrival: a user
+    with ``n`` items sends about ``groups * n`` items instead of ``n^2 / 2``
+    pairs.  Where a user has few items of both groups, the pairs are smaller
+    than the lists and travel instead.
+    """
+    a, b = f"{item}_a", f"{item}_b"
+
+    def group(of: Column) -> Column:
+        return F.pmod(F.xxhash64(of), F.lit(groups)).cast("int")
+
+    def products(left: Column, right: Column) -> Column:
+        return F.flatten(F.transform(left, lambda x: F.transform(right, lambda y: F.struct(
+            x["i"].alias("_x"), y["i"].alias("_y"), (x["v"] * y["v"]).alias("_xy")))))
+
+    lists = (norm.select(user, group(F.col(item)).alias("_g"), F.struct(F.col(item).alias("i"), F.col(value).alias("v")).alias("_one"))
+             .repartition(user).groupBy(user, "_g").agg(F.collect_list("_one").alias("_list")))
+    left = lists.select(user, F.col("_g").alias("_ga"), F.col("_list").alias("_la"))
+    right = lists.select(user, F.col("_g").alias("_gb"), F.col("_list").alias("_lb"))
+    met = left.join(right, user).where((F.col("_ga") < F.col("_gb")) | ((F.col("_ga") == F.col("_gb")) & (F.size("_la") > 1)))
+    few = F.size("_la") * F.size("_lb") <= F.size("_la") + F.size("_lb")
+    none = F.array(F.struct(F.lit(None).cast(norm.schema[item].dataType).alias("_x"),
+                            F.lit(None).cast(norm.schema[item].dataType).alias("_y"), F.lit(None).cast("double").alias("_xy")))
+    meeting = (F.col("_gb") * (F.col("_gb") + 1) / 2 + F.col("_ga")).cast("int")
+    sent = met.select(meeting.alias("_meeting"), F.when(~few, F.col("_la")).alias("_sa"), F.when(~few, F.col("_lb")).alias("_sb"),
+                      F.inline(F.when(few, products(F.col("_la"), F.col("_lb"))).otherwise(none)))
+    arrived = sent.repartitionById(groups * (groups + 1) // 2, "_meeting")
+    pairs = arrived.select("_meeting", F.inline(F.when(F.col("_sa").isNull(), F.array(F.struct("_x", "_y", "_xy")))
+                                                 .otherwise(products(F.col("_sa"), F.col("_sb")))))
+    # Within one group both orders of a pair form; between two groups only one does.
+    once = pairs.where((F.col("_x") < F.col("_y")) | (group(F.col("_x")) != group(F.col("_y"))))
+    return (once.groupBy("_meeting", F.least("_x", "_y").alias(a), F.greatest("_x", "_y").alias(b))
+                .agg(F.count(F.lit(1)).alias("n_users"), F.sum("_xy").alias("_sim")).drop("_meeting"))
 
 
 def first_pair_per_user(norm: DataFrame, user: str = "user_id", item: str = "song_id",

@@ -60,3 +60,12 @@ def test_a_user_join_gets_more_tasks_for_more_pairs(spark, monkeypatch):
     pairs = S.co_rated_pairs(ratings)
     assert pairs.rdd.getNumPartitions() == 16  # ten users of 40 songs: 8,000 combinations
     assert pairs.count() == 10 * 40 * 39 // 2
+
+
+def test_pairs_are_summed_where_their_lists_arrive(spark):
+    ratings = spark.range(1200).selectExpr("id % 4 AS user_id", "id DIV 4 AS song_id", "1.0D + (id * id) % 5 AS rating")
+    sim = S.item_similarity(ratings)
+    assert sim.count() == 300 * 299 // 2
+    assert sim.where("n_users <> 4").isEmpty()
+    plan = sim._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(song_id_a" not in plan  # no shuffle with a row per pair
