@@ -69,3 +69,11 @@ def test_pairs_are_summed_where_their_lists_arrive(spark):
     assert sim.where("n_users <> 4").isEmpty()
     plan = sim._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(song_id_a" not in plan  # no shuffle with a row per pair
+
+
+def test_rare_pairs_are_dropped_where_they_are_summed(spark):
+    ratings = spark.sql("SELECT u AS user_id, s AS song_id, 1.0D + (u * s) % 5 AS rating FROM (SELECT explode(sequence(1, 3)) AS u) "
+                        "LATERAL VIEW explode(sequence(1, 10 * u)) AS s")
+    sim = S.item_similarity(ratings, min_users=2)
+    assert sim.count() == 20 * 19 // 2  # two or more users have the first twenty songs
+    assert "hashpartitioning(song_id_a" not in sim._jdf.queryExecution().executedPlan().toString()
