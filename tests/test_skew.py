@@ -77,3 +77,11 @@ def test_rare_pairs_are_dropped_where_they_are_summed(spark):
     sim = S.item_similarity(ratings, min_users=2)
     assert sim.count() == 20 * 19 // 2  # two or more users have the first twenty songs
     assert "hashpartitioning(song_id_a" not in sim._jdf.queryExecution().executedPlan().toString()
+
+
+def test_pairs_of_text_ids_are_summed_in_code_point_order(spark):
+    ratings = spark.range(60).selectExpr("id % 2 AS user_id", "concat(if(id % 3 = 0, 'x', 'X'), id DIV 2) AS isbn", "1 + id % 5 AS rating")
+    ratings = ratings.unionByName(ratings.selectExpr("user_id + 2 AS user_id", "isbn", "rating"))
+    sim = S.item_similarity(ratings, "user_id", "isbn")
+    assert sim.count() == sim.where("isbn_a < isbn_b AND n_users >= 2").count() > 0
+    assert "hashpartitioning(isbn_a" not in sim._jdf.queryExecution().executedPlan().toString()
