@@ -21,14 +21,15 @@ Plan shape, chosen for skewed data:
   still produced exactly once.
 * Similarities need only each pair's sums.  There users' items travel to the
   tasks that sum their pairs, and most pairs form on arrival (see
-  :func:`grouped_pair_sums`), so far less is shuffled than one row per pair.
+  :func:`grouped_pairs`), so far less is shuffled than one row per pair.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from ratecraft.session import write_once
@@ -160,53 +161,80 @@ def item_similarity(ratings: DataFrame, user: str = "user_id", item: str = "song
     user's items form pairs in lists of about ``block_items`` at most.
     """
     norm = normalize(ratings, user, item, value)
-    sizes = items_per_user(ratings, user, min_items=2, name="_n").agg(
-        F.sum(F.col("_n").cast("double") * F.col("_n") / 2), F.max("_n")).first()
-    tasks = max((sizes[0] or 0.0) / PAIRS_PER_TASK, norm.sparkSession.sparkContext.defaultParallelism)
-    groups = max(math.ceil(math.sqrt(2 * tasks)), math.ceil((sizes[1] or 0) / block_items))
-    out = grouped_pair_sums(norm, groups, user, item).select(
+    out = grouped_pair_sums(norm, pair_groups(ratings, user, block_items), user, item).select(
         f"{item}_a", f"{item}_b", "n_users", (_clamp_unit(F.col("_sim")) + F.lit(0.0)).alias("similarity"))
     return out.where(F.col("n_users") >= min_users) if min_users > 1 else out
 
 
-def grouped_pair_sums(norm: DataFrame, groups: int, user: str = "user_id", item: str = "song_id",
-                      value: str = "z") -> DataFrame:
-    """``(item_a, item_b, n_users, _sim)``: the summed products of every co-rated pair ``a < b``.
+def pair_groups(ratings: DataFrame, user: str = "user_id", block_items: int = DEFAULT_BLOCK_ITEMS) -> int:
+    """Number of groups for :func:`grouped_pairs` that keeps a task near ``PAIRS_PER_TASK`` pairs.
 
-    Items are dealt into ``groups`` by a hash, and every two groups meet in one
-    task, which sums all pairs between them.  A user's items of two groups
-    travel there as two short lists, and pairs form only on arrival: a user
-    with ``n`` items sends about ``groups * n`` items instead of ``n^2 / 2``
-    pairs.  Where a user has few items of both groups, the pairs are smaller
-    than the lists and travel instead.
+    A user's items of one group are about ``block_items`` at most.
     """
-    a, b = f"{item}_a", f"{item}_b"
+    pairs, most = items_per_user(ratings, user, min_items=2, name="_n").agg(
+        F.sum(F.col("_n").cast("double") * F.col("_n") / 2), F.max("_n")).first()
+    tasks = max((pairs or 0.0) / PAIRS_PER_TASK, ratings.sparkSession.sparkContext.defaultParallelism)
+    return max(math.ceil(math.sqrt(2 * tasks)), math.ceil((most or 0) / block_items))
+
+
+def grouped_pairs(ratings: DataFrame, groups: int, fields: list[str], pair: Callable[[Column, Column], list[Column]],
+                  user: str = "user_id", item: str = "song_id") -> DataFrame:
+    """``(_meeting, user, _x, _y, *pair)``: every two items of a user once, each pair of items in one task only.
 
+    Items are dealt into ``groups`` by a hash, and every two groups meet in one
+    task.  A user's items of two groups travel there as two short lists, and
+    pairs form only on arrival: a user with ``n`` items sends about
+    ``groups * n`` items instead of ``n^2 / 2`` pairs.  Where a user has few
+    items of both groups, the pairs are smaller than the lists and travel
+    instead.
+
+    ``pair`` names the columns of a pair, from the ``fields`` of its items
+    ``_x`` and ``_y``, which come in any order.  An aggregate by ``_meeting``
+    and both items needs no further shuffle.
+    """
     def group(of: Column) -> Column:
         return F.pmod(F.xxhash64(of), F.lit(groups)).cast("int")
 
     def products(left: Column, right: Column) -> Column:
         return F.flatten(F.transform(left, lambda x: F.transform(right, lambda y: F.struct(
-            x["i"].alias("_x"), y["i"].alias("_y"), (x["v"] * y["v"]).alias("_xy")))))
+            x[item].alias("_x"), y[item].alias("_y"), *pair(x, y)))))
 
-    lists = (norm.select(user, group(F.col(item)).alias("_g"), F.struct(F.col(item).alias("i"), F.col(value).alias("v")).alias("_one"))
+    lists = (ratings.select(user, group(F.col(item)).alias("_g"), F.struct(item, *fields).alias("_one"))
              .repartition(user).groupBy(user, "_g").agg(F.collect_list("_one").alias("_list")))
     left = lists.select(user, F.col("_g").alias("_ga"), F.col("_list").alias("_la"))
     right = lists.select(user, F.col("_g").alias("_gb"), F.col("_list").alias("_lb"))
     met = left.join(right, user).where((F.col("_ga") < F.col("_gb")) | ((F.col("_ga") == F.col("_gb")) & (F.size("_la") > 1)))
     few = F.size("_la") * F.size("_lb") <= F.size("_la") + F.size("_lb")
-    none = F.array(F.struct(F.lit(None).cast(norm.schema[item].dataType).alias("_x"),
-                            F.lit(None).cast(norm.schema[item].dataType).alias("_y"), F.lit(None).cast("double").alias("_xy")))
     meeting = (F.col("_gb") * (F.col("_gb") + 1) / 2 + F.col("_ga")).cast("int")
-    sent = met.select(meeting.alias("_meeting"), F.when(~few, F.col("_la")).alias("_sa"), F.when(~few, F.col("_lb")).alias("_sb"),
-                      F.inline(F.when(few, products(F.col("_la"), F.col("_lb"))).otherwise(none)))
+    sent = met.select(meeting.alias("_meeting"), user, F.when(~few, F.col("_la")).alias("_sa"), F.when(~few, F.col("_lb")).alias("_sb"),
+                      F.inline(F.when(few, products(F.col("_la"), F.col("_lb"))).otherwise(F.array(F.lit(None)))))
     arrived = sent.repartitionById(groups * (groups + 1) // 2, "_meeting")
-    pairs = arrived.select("_meeting", F.inline(F.when(F.col("_sa").isNull(), F.array(F.struct("_x", "_y", "_xy")))
-                                                 .otherwise(products(F.col("_sa"), F.col("_sb")))))
+    pairs = arrived.select("_meeting", user, F.inline(F.when(F.col("_sa").isNull(), F.array(F.struct(*sent.columns[4:])))
+                                                       .otherwise(products(F.col("_sa"), F.col("_sb")))))
     # Within one group both orders of a pair form; between two groups only one does.
-    once = pairs.where((F.col("_x") < F.col("_y")) | (group(F.col("_x")) != group(F.col("_y"))))
-    return (once.groupBy("_meeting", F.least("_x", "_y").alias(a), F.greatest("_x", "_y").alias(b))
-                .agg(F.count(F.lit(1)).alias("n_users"), F.sum("_xy").alias("_sim")).drop("_meeting"))
+    return pairs.where((F.col("_x") < F.col("_y")) | (group(F.col("_x")) != group(F.col("_y"))))
+
+
+def by_pair(pairs: DataFrame, item: str = "song_id") -> GroupedData:
+    """Groups the result of :func:`grouped_pairs` by its pairs ``item_a < item_b``, where they are."""
+    return pairs.groupBy("_meeting", F.least("_x", "_y").alias(f"{item}_a"), F.greatest("_x", "_y").alias(f"{item}_b"))
+
+
+def grouped_pair_sums(norm: DataFrame, groups: int, user: str = "user_id", item: str = "song_id",
+                      value: str = "z") -> DataFrame:
+    """``(item_a, item_b, n_users, _sim)``: the summed products of every co-rated pair ``a < b``."""
+    pairs = grouped_pairs(norm, groups, [value], lambda x, y: [(x[value] * y[value]).alias("_xy")], user, item)
+    return by_pair(pairs, item).agg(F.count(F.lit(1)).alias("n_users"), F.sum("_xy").alias("_sim")).drop("_meeting")
+
+
+def pair_lists(norm: DataFrame, groups: int, user: str = "user_id", item: str = "song_id", value: str = "z",
+               name: str = "ratings") -> DataFrame:
+    """``(item_a, item_b, name)``: for every co-rated pair ``a < b`` its users' values of both, sorted by user."""
+    pairs = grouped_pairs(norm, groups, [value], lambda x, y: [x[value].alias("_vx"), y[value].alias("_vy")], user, item)
+    ordered = F.col("_x") < F.col("_y")
+    both = F.struct(user, F.when(ordered, F.col("_vx")).otherwise(F.col("_vy")).alias(f"{value}_a"),
+                    F.when(ordered, F.col("_vy")).otherwise(F.col("_vx")).alias(f"{value}_b"))
+    return by_pair(pairs, item).agg(F.sort_array(F.collect_list(both)).alias(name)).drop("_meeting")
 
 
 def first_pair_per_user(norm: DataFrame, user: str = "user_id", item: str = "song_id",

@@ -133,9 +133,8 @@ FROM z a JOIN z b ON a.user_id = b.user_id AND a.song_id < b.song_id
 
 def pair_rating_lists(spark: SparkSession, root: str) -> DataFrame:
     """Per co-rated song pair, its listeners' (user_id, z_a, z_b), sorted by user_id."""
-    return (co_rated_song_pairs(spark, root)
-            .groupBy("song_a", "song_b")
-            .agg(F.sort_array(F.collect_list(F.struct("user_id", "z_a", "z_b"))).alias("ratings")))
+    norm = materialize(normalized_song_ratings(spark, root))
+    return _pairs_named(S.pair_lists(norm, S.pair_groups(norm)))
 
 
 PAIR_RATING_LISTS_SQL = f"""

@@ -85,3 +85,13 @@ def test_pairs_of_text_ids_are_summed_in_code_point_order(spark):
     sim = S.item_similarity(ratings, "user_id", "isbn")
     assert sim.count() == sim.where("isbn_a < isbn_b AND n_users >= 2").count() > 0
     assert "hashpartitioning(isbn_a" not in sim._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lists_of_pairs_form_where_their_users_arrive(spark):
+    norm = spark.range(60).selectExpr("id % 3 AS user_id", "id DIV 3 AS song_id", "id + 0.5D AS z")
+    lists = S.pair_lists(norm, 3)
+    assert lists.count() == 20 * 19 // 2
+    for row in lists.collect():
+        assert [tuple(r) for r in row["ratings"]] == [(u, 3 * row["song_id_a"] + u + 0.5, 3 * row["song_id_b"] + u + 0.5) for u in range(3)]
+        assert row["song_id_a"] < row["song_id_b"]
+    assert "hashpartitioning(song_id_a" not in lists._jdf.queryExecution().executedPlan().toString()
