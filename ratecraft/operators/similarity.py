@@ -321,13 +321,13 @@ def sampled_similarity(norm: DataFrame, user: str = "user_id", item: str = "song
          / F.lit(float(1 << 53)))
     kept = (norm.join(counts, user).withColumn("_q", q).where(u < F.col("_q"))
                 .select(user, item, value, "_q"))
-    pairs = co_rated_pairs(kept, user, item, value, DEFAULT_BLOCK_ITEMS, carry=("_q",))
-    w = F.lit(1.0) / (F.col("_q") * F.col("_q"))
-    a, b = f"{item}_a", f"{item}_b"
-    return (pairs.groupBy(a, b)
-                 .agg(F.count(F.lit(1)).alias("n_sampled"),
-                      F.sum(w).alias("est_n_users"),
-                      F.sum(w * F.col(f"{value}_a") * F.col(f"{value}_b")).alias("est_similarity")))
+    kept = write_once(kept, "sampled-ratings")
+    w = lambda x: F.lit(1.0) / (x["_q"] * x["_q"])
+    pairs = grouped_pairs(kept, pair_groups(kept, user), [value, "_q"],
+                          lambda x, y: [w(x).alias("_w"), (w(x) * x[value] * y[value]).alias("_wxy")], user, item)
+    return (by_pair(pairs, item)
+            .agg(F.count(F.lit(1)).alias("n_sampled"), F.sum("_w").alias("est_n_users"), F.sum("_wxy").alias("est_similarity"))
+            .drop("_meeting"))
 
 
 def approx_pair_count(norm: DataFrame, user: str = "user_id", item: str = "song_id",

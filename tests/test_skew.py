@@ -95,3 +95,11 @@ def test_lists_of_pairs_form_where_their_users_arrive(spark):
         assert [tuple(r) for r in row["ratings"]] == [(u, 3 * row["song_id_a"] + u + 0.5, 3 * row["song_id_b"] + u + 0.5) for u in range(3)]
         assert row["song_id_a"] < row["song_id_b"]
     assert "hashpartitioning(song_id_a" not in lists._jdf.queryExecution().executedPlan().toString()
+
+
+def test_sampled_pairs_are_summed_where_their_lists_arrive(spark):
+    norm = spark.range(60).selectExpr("id % 3 AS user_id", "id DIV 3 AS song_id", "0.5D AS z")
+    sampled = S.sampled_similarity(norm)
+    assert {tuple(r)[2:] for r in sampled.collect()} == {(3, 3.0, 0.75)}
+    assert sampled.count() == 20 * 19 // 2
+    assert "hashpartitioning(song_id_a" not in sampled._jdf.queryExecution().executedPlan().toString()
