@@ -7,6 +7,8 @@ weighted by the similarity, is therefore a vote for each similar item.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from ratecraft.session import write_once
 
 # Decimal places of similarities and scores that count for their order and sign.
 SCORE_DECIMALS = 9
+# Ratings whose votes one task adds up, on average.
+RATINGS_PER_TASK = 400_000
 # Smaller similarities, positive or negative, say nothing about a rating.
 LEAST_SIMILARITY = 1e-6
 
@@ -37,22 +41,30 @@ def recommend(ratings: DataFrame, user: str = "user_id", item: str = "song_id",
     ties go to the smaller item.
 
     The bounded neighbour lists keep the work at ``neighbours`` votes a rating.
-    What the user has rated goes through the same aggregate as the votes, so
-    no second join is needed to leave it out.  ``ratings`` is read several
-    times and should be a stored table.
+    Users are dealt into parts, and each part gets the neighbour lists of the
+    items that its users rated, so votes are added up and ranked where they
+    form.  ``ratings`` is read several times and should be a stored table.
     """
     similar = S.item_similarity(ratings, user, item, value)
     positive = similar.where(F.round("similarity", SCORE_DECIMALS) > 0)
     near = write_once(S.top_partners(positive, item, neighbours, SCORE_DECIMALS), "neighbours")
     moments = write_once(S.item_moments(ratings, item, value), "item-moments")
-    votes = (centred(ratings, moments, item, value).where(F.col("deviation") != 0).join(near, item)
-             .select(user, F.col(f"other_{item}").alias(item),
-                     (F.col("similarity") * F.col("deviation")).alias("vote"), F.lit(False).alias("rated")))
-    known = ratings.select(user, item, F.lit(0.0).alias("vote"), F.lit(True).alias("rated"))
-    scores = (votes.unionByName(known).groupBy(user, item)
+    parts = max(math.ceil(ratings.count() / RATINGS_PER_TASK), ratings.sparkSession.sparkContext.defaultParallelism)
+    part = F.pmod(F.xxhash64(user), F.lit(parts)).cast("int").alias("_part")
+    lists = near.groupBy(item).agg(F.collect_list(F.struct(F.col(f"other_{item}").alias("other"), "similarity")).alias("_near"))
+    needed = ratings.select(part, item).distinct().join(lists, item).select("_part", item, "_near")
+    rated = centred(ratings, moments, item, value).select(part, item, F.struct(user, "deviation").alias("_by"))
+    met = (rated.unionByName(needed, allowMissingColumns=True).repartitionById(parts, "_part").groupBy("_part", item)
+           .agg(F.collect_list("_by").alias("_by"), F.first("_near", ignorenulls=True).alias("_near"))
+           .select("_part", item, "_near", F.inline("_by")))
+    known = F.array(F.struct(F.col(item), F.lit(0.0).alias("vote"), F.lit(True).alias("rated")))
+    votes = F.transform("_near", lambda n: F.struct(n["other"].alias(item), (n["similarity"] * F.col("deviation")).alias("vote"),
+                                                    F.lit(False).alias("rated")))
+    cast = F.when(F.col("_near").isNotNull() & (F.col("deviation") != 0), F.concat(known, votes)).otherwise(known)
+    scores = (met.select("_part", user, F.inline(cast)).groupBy("_part", user, item)
               .agg(F.sum("vote").alias("score"), F.max("rated").alias("rated"))
               .where(~F.col("rated") & (F.round("score", SCORE_DECIMALS) > 0)))
-    best = Window.partitionBy(user).orderBy(F.round("score", SCORE_DECIMALS).desc(), F.col(item).asc())
+    best = Window.partitionBy("_part", user).orderBy(F.round("score", SCORE_DECIMALS).desc(), F.col(item).asc())
     return (scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
                   .select(user, F.col("rank").cast("int").alias("rank"), item, "score"))
 

@@ -13,6 +13,8 @@ from ratecraft.operators import recommend as R
 from ratecraft.operators import similarity as S
 from ratecraft.session import materialize
 
+from helpers import rows
+
 RANDOM = random.Random(4)
 
 
@@ -100,3 +102,12 @@ def test_a_hot_user_is_paired_by_several_tasks(spark, small_splits):
     norm = materialize(ids.select(hot.cast("long").alias("user_id"), F.col("id").alias("song_id"), F.rand(1).alias("z")))
     pairs = S.co_rated_pairs(norm.where("user_id <> 7 or song_id < 600"), block_items=50)
     assert largest_share(pairs) < 0.3
+
+
+def test_votes_are_added_up_where_they_form(spark, monkeypatch):
+    ratings = spark.range(300).selectExpr("id % 30 AS user_id", "(id % 30 + 3 * (id DIV 30)) % 40 AS song_id", "1.0D + id * id % 7 AS rating")
+    found = R.recommend(ratings)
+    expected = rows(found)
+    assert expected and "hashpartitioning(user_id#" not in found._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(R, "RATINGS_PER_TASK", 10)
+    assert rows(R.recommend(ratings)) == expected
