@@ -76,24 +76,34 @@ def predict_ratings(train: DataFrame, test: DataFrame, user: str = "user_id", it
     The prediction is the item's training mean plus the weighted mean distance
     of the user's other training ratings from their items' means, weighted by
     the similarity to the item; without such ratings it is the mean alone.
+    Ratings to predict travel with the training ratings to the tasks that sum
+    the similarities, so neither these nor the pairs are shuffled again.
     ``test`` holds one row per user and item.  Both tables are read several
     times and should be stored.
     """
     moments = write_once(S.item_moments(train, item, value), "item-moments")
     known = write_once(test.join(moments.select(item, "mean_rating"), item)
                            .select(user, item, value, "mean_rating"), "known-items")
-    seen = centred(train, moments, item, value).select(user, F.col(item).alias("_seen"), "deviation")
-    counts = write_once(S.items_per_user(train, user, name="_n"), "item-counts")
-    met = S.salted_user_join(known, seen, counts, user, item, "_seen").where(F.col(item) != F.col("_seen"))
-    a, b = f"{item}_a", f"{item}_b"
-    similar = S.item_similarity(train, user, item, value).where(F.abs("similarity") >= LEAST_SIMILARITY)
-    weighted = (met.withColumn(a, F.least(item, "_seen")).withColumn(b, F.greatest(item, "_seen"))
-                   .join(similar.select(a, b, "similarity"), [a, b])
-                   .select(*known.columns, (F.col("similarity") * F.col("deviation")).alias("_sum"),
-                           F.abs("similarity").alias("_weight")))
-    alone = known.select("*", F.lit(0.0).alias("_sum"), F.lit(0.0).alias("_weight"))
-    sums = (weighted.unionByName(alone).groupBy(*known.columns)
-            .agg(F.sum("_sum").alias("_sum"), F.sum("_weight").alias("_weight")))
+    z = F.when(F.col("norm") > 0, F.col("deviation") / F.col("norm")).otherwise(0.0)
+    seen = centred(train, moments, item, value).join(moments.select(item, "norm"), item).select(user, item, z.alias("z"), "deviation")
+    asked = known.join(train.select(user).distinct(), user, "left_semi").select(user, item)
+    both = write_once(seen.unionByName(asked, allowMissingColumns=True), "seen-and-asked")
+
+    def pair(x: Column, y: Column) -> list[Column]:
+        """The product of two training ratings, or the item to predict and the distance of the training rating beside it."""
+        to_y, to_x = x["z"].isNotNull() & y["z"].isNull(), x["z"].isNull() & y["z"].isNotNull()
+        return [(x["z"] * y["z"]).alias("_xy"), F.when(to_y, y[item]).when(to_x, x[item]).alias("_to"),
+                F.when(to_y, x["deviation"]).when(to_x, y["deviation"]).alias("_by")]
+
+    pairs = S.grouped_pairs(both, S.pair_groups(both, user), ["z", "deviation"], pair, user, item)
+    asking = F.when(F.col("_to").isNotNull(), F.struct(user, F.col("_to").alias(item), "_by"))
+    # Pairs that nobody rated in training have no similarity; their sum is null.
+    similarity = F.when(F.count("_xy") > 0, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.sum("_xy")))).alias("similarity")
+    weighted = (S.by_pair(pairs.where("_xy IS NOT NULL OR _to IS NOT NULL"), item).agg(similarity, F.collect_list(asking).alias("_asking"))
+                .where(F.abs("similarity") >= LEAST_SIMILARITY).select("similarity", F.inline("_asking"))
+                .select(user, item, (F.col("similarity") * F.col("_by")).alias("_sum"), F.abs("similarity").alias("_weight")))
+    sums = (weighted.unionByName(known, allowMissingColumns=True).groupBy(user, item)
+            .agg(F.max(value).alias(value), F.max("mean_rating").alias("mean_rating"), F.sum("_sum").alias("_sum"), F.sum("_weight").alias("_weight")))
     shift = F.when(F.col("_weight") > 0, F.col("_sum") / F.col("_weight")).otherwise(0.0)
     return sums.select(*known.columns, (F.col("mean_rating") + shift).alias("predicted"))
 

@@ -111,3 +111,14 @@ def test_votes_are_added_up_where_they_form(spark, monkeypatch):
     assert expected and "hashpartitioning(user_id#" not in found._jdf.queryExecution().executedPlan().toString()
     monkeypatch.setattr(R, "RATINGS_PER_TASK", 10)
     assert rows(R.recommend(ratings)) == expected
+
+
+def test_predictions_are_made_where_similarities_are_summed(spark):
+    # Pairs that only later ratings form, as of songs 5 and 6, have no similarity.
+    train = spark.createDataFrame([(1, 5, 4.0), (1, 7, 2.0), (2, 5, 2.0), (2, 7, 5.0), (3, 7, 1.0), (4, 6, 3.0), (4, 8, 1.0)], "user_id long, song_id long, rating double")
+    test = spark.createDataFrame([(3, 5, 1.0), (3, 6, 2.0), (9, 5, 3.0)], "user_id long, song_id long, rating double")
+    found = R.predict_ratings(train, test)
+    got = {(r["user_id"], r["song_id"]): r["predicted"] for r in found.collect()}
+    # The similarity of songs 5 and 7 is negative, and listener 3 rated song 7 by 5/3 below its mean.
+    assert got == {(3, 5): pytest.approx(3 + 5 / 3), (3, 6): 3.0, (9, 5): 3.0}
+    assert "hashpartitioning(song_id_a" not in found._jdf.queryExecution().executedPlan().toString()
