@@ -103,3 +103,13 @@ def test_sampled_pairs_are_summed_where_their_lists_arrive(spark):
     assert {tuple(r)[2:] for r in sampled.collect()} == {(3, 3.0, 0.75)}
     assert sampled.count() == 20 * 19 // 2
     assert "hashpartitioning(song_id_a" not in sampled._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_pairs_with_a_changed_item_form(spark):
+    # Made-up ratings: every fifth song of each listener has changed.
+    data = [(u, s, s % 5 == 0) for u in range(1, 5) for s in range(u, 12 * u)]
+    expected = [(u, a, b) for u, a, x in data for v, b, y in data if u == v and a < b and (x or y)]
+    ratings = spark.createDataFrame(data, "user_id long, song_id long, new boolean")
+    for groups in (1, 4):
+        pairs = S.grouped_pairs(ratings, groups, ["new"], lambda x, y: [], changed="new")
+        assert rows(pairs.select("user_id", F.least("_x", "_y"), F.greatest("_x", "_y"))) == rows(expected)

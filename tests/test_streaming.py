@@ -156,6 +156,16 @@ def test_incremental_similarity_compaction(spark, tables, tmp_dir):
     assert rows(got, 9) == rows(SIM.song_item_similarity(spark, tables), 9)
 
 
+def test_sums_of_a_single_batch_are_read_without_a_shuffle(spark, tables, tmp_dir):
+    from ratecraft.streaming.similarity import IncrementalSimilarity
+    job, log = IncrementalSimilarity(spark, f"{tmp_dir}/s"), read_table(spark, tables, "song_ratings")
+    shuffled = lambda: "Exchange" in job._pair_sums()._jdf.queryExecution().executedPlan().toString()
+    job.process(log.where("song_id % 2 = 0"), 0)
+    assert not shuffled()
+    job.process(log.where("song_id % 2 <> 0"), 1)
+    assert shuffled() and rows(job.similarity(), 9) == rows(SIM.song_item_similarity(spark, tables), 9)
+
+
 def test_genre_counts_compaction(spark, tables, tmp_dir, log):
     out = f"{tmp_dir}/g"
     SR.ratings_per_genre(spark, log, SG.catalogue_genres(spark, tables), out, f"{tmp_dir}/gc", max_files_per_trigger=1)
